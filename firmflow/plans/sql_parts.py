@@ -14,10 +14,13 @@ _CLEAN_COLUMNS = ", ".join(
     for c in FIRM_YEARS_COLUMNS
 )
 
+# Remaining ties go to the greatest row, column by column in table order (nulls lowest).
+_TIE_ORDER = ", ".join(f'"{c}" DESC NULLS LAST' for c in FIRM_YEARS_COLUMNS if c not in ("comp_id", "year", "filed_at", "sales"))
+
 # Current panel: latest filing per firm-year, ties to the greater sales (nulls lowest), NaN as null.
 PANEL_CTE = f"""panel AS (
   SELECT * FROM (SELECT {_CLEAN_COLUMNS} FROM firm_years)
-  QUALIFY row_number() OVER (PARTITION BY comp_id, year ORDER BY filed_at DESC, sales DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY comp_id, year ORDER BY filed_at DESC, sales DESC NULLS LAST, {_TIE_ORDER}) = 1
 )"""
 
 # Firms with 2012 and 2013 rows holding all three measures; sales sign-adjusted; growth per measure.
