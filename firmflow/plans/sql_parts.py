@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from firmflow.sources.firm_years import DOUBLE_COLUMNS, FIRM_YEARS_COLUMNS
 
-_CLEAN_COLUMNS = ", ".join(
+# Every column in table order, NaN in double columns as null.
+CLEAN_COLUMNS = ", ".join(
     f'CASE WHEN isnan("{c}") THEN NULL ELSE "{c}" END AS "{c}"' if c in DOUBLE_COLUMNS else f'"{c}"'
     for c in FIRM_YEARS_COLUMNS
 )
@@ -19,7 +20,7 @@ _TIE_ORDER = ", ".join(f'"{c}" DESC NULLS LAST' for c in FIRM_YEARS_COLUMNS if c
 
 # Current panel: latest filing per firm-year, ties to the greater sales (nulls lowest), NaN as null.
 PANEL_CTE = f"""panel AS (
-  SELECT * FROM (SELECT {_CLEAN_COLUMNS} FROM firm_years)
+  SELECT * FROM (SELECT {CLEAN_COLUMNS} FROM firm_years)
   QUALIFY row_number() OVER (PARTITION BY comp_id, year ORDER BY filed_at DESC, sales DESC NULLS LAST, {_TIE_ORDER}) = 1
 )"""
 
