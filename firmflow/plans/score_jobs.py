@@ -396,3 +396,53 @@ o AS (
 )
 SELECT model, threshold, sensitivity, specificity, 1 - specificity AS fpr FROM o
 """
+
+
+def theoretical_threshold_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected loss per group at the cost-implied threshold FP / (FP + FN) (1/6 for FP = 1, FN = 5).
+
+    The benchmark against which the cross-validated cost thresholds are read.
+    """
+    t = FP_COST / (FP_COST + FN_COST)
+    loss = ev.expected_loss_at(load_scores(spark, data_dir), t, FP_COST, FN_COST)
+    return loss.select(*ev.GROUP_KEYS, F.lit(t).alias("threshold"), "n", "fp", "fn", "expected_loss")
+
+
+THEORETICAL_THRESHOLD_LOSS_SQL = f"""
+WITH c AS (
+  SELECT {G}, count(*) AS n, sum(CASE WHEN p >= 1.0 / 6 AND y = 0 THEN 1 ELSE 0 END) AS fp,
+         sum(CASE WHEN p < 1.0 / 6 AND y = 1 THEN 1 ELSE 0 END) AS fn
+  FROM model_scores GROUP BY {G}
+)
+SELECT {G}, 1.0 / 6 AS threshold, CAST(n AS BIGINT) AS n, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn,
+       (1.0 * fp + 5.0 * fn) / n AS expected_loss
+FROM c
+"""
+
+
+def pooled_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC per model and fold over all tuning points' scores pooled, beside the number of tuning points."""
+    folds = load_scores(spark, data_dir).where(F.col("fold").isNotNull())
+    a = ev.auc(folds, ["model", "fold"])
+    points = folds.groupBy("model", "fold").agg(
+        F.countDistinct(F.struct("lambda", "mtry", "min_node_size")).cast("bigint").alias("n_points")
+    )
+    return a.join(points, ["model", "fold"]).select("model", "fold", "n_points", "n_pos", "n_neg", "auc")
+
+
+POOLED_FOLD_AUC_SQL = """
+WITH s AS (SELECT * FROM model_scores WHERE fold IS NOT NULL),
+r AS (
+  SELECT model, fold, y, rank() OVER (PARTITION BY model, fold ORDER BY p) + (count(*) OVER (PARTITION BY model, fold, p) - 1) / 2.0 AS ar
+  FROM s
+),
+a AS (
+  SELECT model, fold, sum(CASE WHEN y = 1 THEN 1 ELSE 0 END) AS n_pos, sum(CASE WHEN y = 0 THEN 1 ELSE 0 END) AS n_neg,
+         sum(CASE WHEN y = 1 THEN ar ELSE 0 END) AS rs
+  FROM r GROUP BY model, fold
+),
+k AS (SELECT model, fold, count(DISTINCT ("lambda", mtry, min_node_size)) AS n_points FROM s GROUP BY model, fold)
+SELECT a.model, a.fold, CAST(k.n_points AS BIGINT) AS n_points, CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_neg,
+       CASE WHEN n_pos > 0 AND n_neg > 0 THEN (rs - n_pos * (n_pos + 1) / 2.0) / (CAST(n_pos AS DOUBLE) * n_neg) END AS auc
+FROM a JOIN k ON a.model = k.model AND a.fold = k.fold
+"""
