@@ -34,6 +34,8 @@ LAMBDAS = tuple(10 ** (-1 - 3 * k / 9) for k in range(10))
 # Forest grid: candidate terms per split and minimum rows per node.
 FOREST_GRID = tuple((m, s) for m in (5, 6, 7) for s in (10, 15))
 NUM_TREES = 500
+# Most levels a factor may have before treatment coding refuses it.
+MAX_LEVELS = 1000
 
 # Variable groups of the study, as term names of the analysis table.
 RAW_VARS = ("curr_assets", "curr_liab", "extra_exp", "extra_inc", "extra_profit_loss", "fixed_assets",
@@ -136,12 +138,18 @@ def complete_case(rows: DataFrame) -> DataFrame:
     return rows.where(cond)
 
 
-def factor_levels_of(table: DataFrame, factors: Sequence[str] = FACTORS) -> dict[str, list[str]]:
-    """Sorted levels present per factor (numeric order for integer codes); a short list each."""
+def factor_levels_of(table: DataFrame, factors: Sequence[str] = FACTORS, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+    """Sorted levels present per factor (numeric order for integer codes).
+
+    Every level becomes a design column, so a factor with more than
+    ``max_levels`` levels is refused rather than encoded.
+    """
     out = {}
     for f in factors:
         dtype = table.schema[f].dataType
-        vals = [r[0] for r in table.select(f).where(F.col(f).isNotNull()).distinct().limit(10_000).collect()]
+        vals = [r[0] for r in table.select(f).where(F.col(f).isNotNull()).distinct().limit(max_levels + 1).collect()]
+        if len(vals) > max_levels:
+            raise ValueError(f"factor {f} has more than {max_levels} levels; it cannot be treatment-coded")
         vals = sorted(vals)
         out[f] = [str(v) for v in vals] if not isinstance(dtype, T.StringType) else vals
     return out
@@ -221,25 +229,6 @@ def ols_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_SCHEMA = "comp_id bigint, model string, fold int, lambda double, mtry int, min_node_size int, y int, p double"
 
 
-def _logit_scores(train: DataFrame, score: DataFrame, cols: list[str]) -> DataFrame:
-    fit = md.fit_logit(train, "fast_growth", cols)
-    return md.logit_scores(fit, md.complete_rows(score, cols), cols)
-
-
-def _lasso_scores(train: DataFrame, score: DataFrame, cols: list[str], lambdas: Sequence[float]) -> list[tuple[float, DataFrame]]:
-    res = md.lasso_path(train, "fast_growth", cols, lambdas)
-    means, sds = res["means"], res["sds"]
-    out = []
-    target = md.complete_rows(score, cols)
-    for lam, b0, coef in res["path"]:
-        lin = F.lit(b0)
-        for i, c in enumerate(cols):
-            if sds[i] > 0 and coef[c] != 0.0:
-                lin = lin + F.lit(coef[c]) * (F.col(c) - F.lit(float(means[i]))) / F.lit(float(sds[i]))
-        out.append((lam, target.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-lin)))))
-    return out
-
-
 def _forest_scores(train: DataFrame, score: DataFrame, cols: list[str], mtry: int, min_node: int, num_trees: int) -> DataFrame:
     model = md.forest(train, "fast_growth", cols, mtry, min_node, num_trees)
     return md.forest_probabilities(model, score, cols, ["comp_id", "fast_growth"])
@@ -296,46 +285,62 @@ def cross_fit(
     grid: Sequence[tuple[int, int]] = FOREST_GRID,
     num_trees: int = NUM_TREES,
     folds: int = sp.N_FOLDS,
-    parallelism: int = 4,
+    forest_parallelism: int = 2,
 ) -> DataFrame:
     """Out-of-fold scores for every model and tuning point plus holdout scores of each model's best point.
 
-    Each (model, fold) fit is an independent Spark job; up to ``parallelism``
-    of them run at once. The best tuning point is the lowest mean fold RMSE.
-    Scores are written as one table with the layout of stored model scores.
+    Logits and lasso paths of every fold (and of all training rows, for the
+    holdout) are fitted together: each IRLS pass is one scan of the training
+    rows for all of them. Their scores come from one more scan. Forests are
+    Spark ML fits, up to ``forest_parallelism`` at once. The best tuning point is the
+    lowest mean fold RMSE. Scores are written as one table with the layout of
+    stored model scores.
     """
     design, cols, _ = model_designs(table)
     design = design.persist(StorageLevel.MEMORY_AND_DISK)
     train = design.where(F.col("split") == "train")
     hold = design.where(F.col("split") == "holdout")
-
-    def oof(model: str, k: int) -> list[DataFrame]:
-        fit_rows = train.where(F.col("fold") != k)
-        score_rows = train.where(F.col("fold") == k)
-        if model == "LASSO":
-            return [_tag(d, model, k, lam) for lam, d in _lasso_scores(fit_rows, score_rows, cols[model], lambdas)]
-        if model == "RF":
-            return [_tag(_forest_scores(fit_rows, score_rows, cols[model], m, s, num_trees), model, k, None, m, s) for m, s in grid]
-        return [_tag(_logit_scores(fit_rows, score_rows, cols[model]), model, k)]
-
-    tasks = [(m, k) for m in models for k in range(1, folds + 1)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = [df for dfs in pool.map(lambda mk: oof(*mk), tasks) for df in dfs]
+    fold_ids = list(range(1, folds + 1))
+    logits = {m: cols[m] for m in models if m not in ("LASSO", "RF")}
+    lassos = {m: cols[m] for m in models if m == "LASSO"}
+    glms = md.cross_fit_glms(train, "fast_growth", "fold", fold_ids, logits, lassos, lambdas) if (logits or lassos) else {}
+
+    def glm_scorers(pick_lambda: dict[str, float] | None) -> list[md.LinearScorer]:
+        out = []
+        for (m, k), fit in glms.items():
+            if (k is None) != (pick_lambda is not None):
+                continue
+            if m in logits:
+                out.append(md.LinearScorer.from_logit(m, k, cols[m], fit))
+            else:
+                for lam, b0, coef in fit.path:
+                    if pick_lambda is None or lam == pick_lambda.get(m):
+                        out.append(md.LinearScorer.from_lasso(m, k, lam, cols[m], fit, b0, coef))
+        return out
+
+    def forest_fold(args) -> DataFrame:
+        k, (mtry, node) = args
+        scored = _forest_scores(train.where(F.col("fold") != k), train.where(F.col("fold") == k), cols["RF"], mtry, node, num_trees)
+        # Written at once: a job scoring with many forests would hold all of them.
+        return write_table(_tag(scored, "RF", k, None, mtry, node), "forest_fold_scores")
+
+    parts = []
+    if glms:
+        parts.append(md.linear_scores(train, glm_scorers(None), "comp_id", "fast_growth", "fold"))
+    if "RF" in models:
+        with ThreadPoolExecutor(max_workers=forest_parallelism) as pool:
+            parts += list(pool.map(forest_fold, [(k, g) for k in fold_ids for g in grid]))
     fold_scores = write_table(_union(spark, parts), "fold_scores")
 
     best = {r["model"]: r for r in ev.best_tuning(ev.fold_summary(fold_scores)).collect()}
-
-    def holdout(model: str) -> DataFrame:
-        b = best.get(model)
-        if model == "LASSO":
-            lam = b["lambda"]
-            return _tag(_lasso_scores(train, hold, cols[model], [lam])[0][1], model, None, lam)
-        if model == "RF":
-            return _tag(_forest_scores(train, hold, cols[model], b["mtry"], b["min_node_size"], num_trees), model, None, None, b["mtry"], b["min_node_size"])
-        return _tag(_logit_scores(train, hold, cols[model]), model, None)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        hold_parts = list(pool.map(holdout, [m for m in models if m in best]))
+    hold_parts = []
+    if glms:
+        picked = {m: best[m]["lambda"] for m in lassos if m in best}
+        hold_parts.append(md.linear_scores(hold, glm_scorers(picked), "comp_id", "fast_growth", None))
+    if "RF" in models and "RF" in best:
+        b = best["RF"]
+        scored = _forest_scores(train, hold, cols["RF"], b["mtry"], b["min_node_size"], num_trees)
+        hold_parts.append(_tag(scored, "RF", None, None, b["mtry"], b["min_node_size"]))
     scores = write_table(_union(spark, [fold_scores, *hold_parts]), "model_scores")
     design.unpersist()
     return scores
