@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmflow.llm import repeats
+from firmflow.llm import jaccard, repeats
 from firmflow.llm.tables import read_documents
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document when 20-word passages seen earlier in the corpus are cut."""
     return repeats.repeat_digest(read_documents(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: word 5-gram sets with a Jaccard similarity of 0.75 or more."""
+    return jaccard.near_duplicates(read_documents(spark, data_dir))
