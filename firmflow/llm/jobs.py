@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firmflow.llm import jaccard, repeats
+from firmflow.llm import decontaminate, jaccard, repeats, toxicity
 from firmflow.llm.tables import read_documents
 
 
@@ -16,3 +17,18 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: word 5-gram sets with a Jaccard similarity of 0.75 or more."""
     return jaccard.near_duplicates(read_documents(spark, data_dir))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labelled ones; the others are held out."""
+    docs, labels = read_documents(spark, data_dir), read_documents(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scores = toxicity.score_toxicity(docs, model)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "passages", "first_word", "last_word")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of benchmark items found in documents, also where single words were replaced."""
+    return decontaminate.find_overlaps(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark"))

@@ -17,6 +17,8 @@ BLOCK_BYTES = 1 << 20
 U64 = np.uint64
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits.
+NOT_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -117,8 +119,8 @@ def row_blocks(offsets: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[slice]:
         a = b
 
 
-def blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
-    """The words of ``column``, block by block; ``lower`` puts A-Z into lower case."""
+def blocks(column: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Iterator[Block]:
+    """The words of ``column``, block by block; ``lower`` puts A-Z into lower case, ``between`` marks the bytes that separate words."""
     body, offsets = raw_bytes(column)
     for rows in row_blocks(offsets):
         at = offsets[rows.start : rows.stop + 1]
@@ -126,7 +128,7 @@ def blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
         at = at - at[0]
         if lower:
             data = LOWER[data]
-        word = ~_SPACE[data]
+        word = ~between[data]
         before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
         before[1:], after[:-1] = word[:-1], word[1:]
         filled = at[:-1] < at[1:]
