@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmflow.llm import decontaminate, jaccard, repeats, toxicity
+from firmflow.llm import decontaminate, fingerprint, jaccard, licenses, mixture, repeats, toxicity
 from firmflow.llm.tables import read_documents
 
 
@@ -32,3 +32,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of benchmark items found in documents, also where single words were replaced."""
     return decontaminate.find_overlaps(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, at weights 3, 1, 2 and one and a half times the corpus size."""
+    return mixture.plan_mixture(read_documents(spark, data_dir))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices found in every document."""
+    return licenses.scan_licenses(read_documents(spark, data_dir))
+
+
+def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents before and after half of each text is overwritten by the next one."""
+    return fingerprint.edited_fingerprints(read_documents(spark, data_dir))
