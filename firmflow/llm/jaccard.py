@@ -3,16 +3,19 @@
 Sets of hashed n-grams are compared in a global order. Documents with equal
 sets form one class, of which only the smallest id goes on.
 
-- **Candidates.** Of each set the ``SKETCH`` smallest hashes are compared. Two
-  sets at or above the threshold share at least ``SHARED`` of them (the chance
-  to share fewer is below 1e-10 for a pair right at 0.75 and far smaller above
-  it; sets of at most ``SKETCH`` n-grams are compared whole, without chance).
-  So they also share one of the rarest ``SKETCH - SHARED + 1``, and frequent
-  n-grams bring no unrelated documents together.
+- **Candidates.** Sets of up to ``WHOLE`` n-grams are compared whole: two sets
+  above the threshold share an n-gram that is among the rarest quarter of
+  both, and sets of equal size one among the rarest seventh. Of larger sets the
+  ``SKETCH`` smallest hashes are compared. At or above the threshold two sets
+  share at least ``SHARED`` of them (the chance to share fewer is below 1e-10
+  for a pair right at 0.75 and far smaller above it), so they share one of the
+  rarest ``SKETCH - SHARED + 1``. Frequent n-grams thus bring no unrelated
+  documents together. Sizes around the limit take part in both comparisons.
 - **Counting.** The hash order is cut into ``FRAGMENTS`` ranges. Every pair
   counts its overlap range by range, in separate rows, and the sums decide.
-- **Groups of copies.** First each document is compared with the smallest id
-  that shares one of its rare n-grams. Only documents still in different
+- **Groups of copies.** First each document is compared with the most typical
+  one that shares a rare n-gram: that with fewest n-grams of its own, such as
+  the text the others were copied from. Only documents still in different
   components are then compared with each other, so a group of thousands of
   near copies costs a few comparisons each, not all pairs.
 """
@@ -32,9 +35,10 @@ from firmflow.llm.words import U64, Block, blocks, mix, span_hash
 
 NGRAM = 5
 PERCENT = 75
-SKETCH = 64
-SHARED = 22
-FRAGMENTS = 8
+WHOLE = 192
+SKETCH = 128
+SHARED = 61
+FRAGMENTS = 4
 
 
 def _sets(block: Block, ngram: int) -> Iterator[np.ndarray]:
@@ -56,21 +60,23 @@ def _sketches(ngram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1), lower=True):
-                size, one, two, low = [], [], [], []
+                size, one, two, whole, low = [], [], [], [], []
                 for grams in _sets(block, ngram):
                     size.append(len(grams))
                     one.append(mix(grams).sum(dtype=U64))
                     two.append(mix(grams ^ U64(0x5851F42D4C957F2D)).sum(dtype=U64))
-                    low.append(grams[:SKETCH])
+                    whole.append(grams if len(grams) <= WHOLE else grams[:0])
+                    low.append(grams[:SKETCH] if 100 * len(grams) > PERCENT * WHOLE else grams[:0])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(block.rows.start, block.rows.stop - block.rows.start),
                         pa.array(np.array(size, np.int64)),
                         pa.array(np.array(one, U64).view(np.int64)),
                         pa.array(np.array(two, U64).view(np.int64)),
+                        _lists(whole),
                         _lists(low),
                     ],
-                    names=["id", "n", "one", "two", "low"],
+                    names=["id", "n", "one", "two", "whole", "low"],
                 )
 
     return run
@@ -121,40 +127,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     same = ["n", "one", "two"]
-    seen = settled(texts.mapInArrow(_sketches(ngram), f"id {id_type}, n long, one long, two long, low array<long>"), "sketches")
+    seen = settled(texts.mapInArrow(_sketches(ngram), f"id {id_type}, n long, one long, two long, whole array<long>, low array<long>"), "sketches")
     classes = seen.where("n > 0 and id is not null").groupBy(same).agg(F.min("id").alias("rep"))
-    members = settled(seen.drop("low").join(classes, same, "left").select("id", "n", F.when(F.col("id").isNotNull(), F.col("rep")).alias("rep")), "classes")
+    members = settled(seen.drop("whole", "low").join(classes, same, "left").select("id", "n", F.when(F.col("id").isNotNull(), F.col("rep")).alias("rep")), "classes")
 
     reps = seen.join(classes.withColumnRenamed("rep", "id"), [*same, "id"]).dropDuplicates([*same, "id"])
-    held = reps.select("id", "n", F.size("low").alias("kept"), F.explode("low").alias("gram"))
-    often = held.groupBy("gram").agg(F.count("*").alias("often")).where("often > 1")
-    per_set = Window.partitionBy("id", "n")
-    whole_only = f"100 * n <= {percent * SKETCH}"  # partners of such sets are compared whole as well
-    prefix = F.expr(f"if({whole_only}, n - (n * {percent} + 99) div 100 + 1, kept - {SHARED} + 1)")
+    kinds = F.array(F.struct(F.lit(True).alias("all"), F.col("whole").alias("grams")), F.struct(F.lit(False).alias("all"), F.col("low").alias("grams")))
+    held = reps.select("id", "n", F.inline(kinds)).select("id", "n", "all", F.explode("grams").alias("gram"))
+    often = held.groupBy("all", "gram").agg(F.count("*").alias("often")).where("often > 1")
+    per_set = Window.partitionBy("id", "all")
+    # A pair above the threshold shares percent / (100 + percent) of both sizes together. If the n-gram at place ``at`` is
+    # the first one in common, only the rest can be shared, which limits the partner's size to ``reach``.
+    reach = F.expr(f"if(all, (n - at + 1) * {100 + percent} div {percent} - n, {1 << 62})")
     rare = settled(
-        held.join(often, "gram")
-        .withColumn("single", F.col("kept") - F.count("*").over(per_set))
+        held.join(often, ["all", "gram"])
+        .withColumn("single", F.when(F.col("all"), F.col("n")).otherwise(SKETCH) - F.count("*").over(per_set))
         .withColumn("at", F.row_number().over(per_set.orderBy("often", "gram")) + F.col("single"))
-        .where(F.col("at") <= prefix)
-        .select("gram", "id", "n"),
+        .where(F.col("at") <= F.expr(f"if(all, n - (n * {percent} + 99) div 100 + 1, {SKETCH - SHARED + 1})"))
+        .select(F.xxhash64("all", "gram").alias("gram"), "id", "n", "single", reach.alias("reach"), F.expr(f"all or n > {WHOLE}").alias("larger")),
         "rare_ngrams",
     )
     sets = settled(
         texts.join(rare.select("id").distinct(), "id").dropDuplicates(["id"]).select("id", "text").mapInArrow(_fragments(ngram), f"id {id_type}, part int, grams array<long>"),
         "ngram_fragments",
     )
-    hubs = rare.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("hub"))
-    stars = rare.join(hubs, "gram").where("id <> hub.id").select(F.col("hub.id").alias("a"), F.col("hub.n").alias("n_a"), F.col("id").alias("b"), F.col("n").alias("n_b"))
+    hubs = rare.groupBy("gram").agg(F.min(F.struct("single", "id", "n", "reach")).alias("hub"), F.max(F.col("reach") - F.col("n")).alias("spare"))
+    stars = rare.join(hubs.where("spare >= 0"), "gram").where("id <> hub.id and reach >= hub.n and hub.reach >= n")
+    stars = stars.select(F.col("hub.id").alias("a"), F.col("hub.n").alias("n_a"), F.col("id").alias("b"), F.col("n").alias("n_b"))
     links = settled(_linked(stars, sets, percent), "star_links")
 
     grouped = settled(rare.join(components(links), "id", "left").withColumn("root", F.coalesce("root", "id")), "rare_by_component")
-    spread = grouped.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("gram")
-    apart = grouped.join(spread, "gram")
-    roots = apart.select("gram", "root").distinct()
-    meet = roots.join(roots.withColumnRenamed("root", "other"), "gram").where("root < other")
-    left = apart.select("gram", "root", F.col("id").alias("a"), F.col("n").alias("n_a"))
-    right = apart.select("gram", F.col("root").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"))
-    rest = meet.join(left, ["gram", "root"]).join(right, ["gram", "other"]).select("a", "n_a", "b", "n_b")
-    across = _linked(rest, sets, percent)
+    left = grouped.where("reach >= n").select("gram", "root", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"))
+    right = grouped.where("larger").select("gram", F.col("root").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"))
+    meet = left.groupBy("gram", "root").agg(F.min("n_a").alias("least"), F.max("reach_a").alias("most")).join(
+        right.groupBy("gram", "other").agg(F.min("n_b").alias("other_least"), F.max("reach_b").alias("other_most")), "gram"
+    )
+    meet = meet.where("root <> other and least <= other_most and other_least <= most").select("gram", "root", "other", "other_most")
+    rest = meet.join(left, ["gram", "root"]).where("n_a <= other_most").join(right, ["gram", "other"])
+    rest = rest.where("n_a <= reach_b and n_b <= reach_a and (n_a < n_b or n_a = n_b and a < b)")
+    across = _linked(rest.select("a", "n_a", "b", "n_b"), sets, percent)
     whole = components(links.unionByName(across)).withColumnRenamed("id", "rep")
     return members.join(whole, "rep", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "rep", "id").alias("component_id"))
