@@ -60,8 +60,8 @@ def as_string(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda x: F.lpad(F.hex(F.pmod(x, F.lit(MODULUS))), 8, "0")), "")
 
 
-def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
-    """``docs`` with ``next``: the ``columns`` of the row that follows by descending id; after the last comes the first.
+def with_next(docs: DataFrame, id_col: str, columns: list[str], added: dict[str, Column]) -> DataFrame:
+    """``docs`` with the columns ``added`` and with ``next``: the ``columns`` of the row that follows by descending id; after the last comes the first.
 
     Rows are dealt to id ranges of about equal size, each sorted on its own, so
     no task sees all rows. Only the last row of a range looks up its follower,
@@ -72,13 +72,14 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     cuts = docs.agg(F.percentile_approx(id_col, [i / ranges for i in range(1, ranges)], 20 * ranges)).first()[0] or []
     literal = F.array(*(F.lit(c) for c in sorted(set(cuts))))
     part = F.when(F.col(id_col).isNull(), -1).otherwise(F.size(F.filter(literal, lambda c: c < F.col(id_col))))
-    placed = docs.withColumn("_range", part)
+    placed = docs.withColumns(added).withColumn("_range", part)
     heads = docs.select(id_col).withColumn("_range", part).where("_range >= 0").groupBy("_range").agg(F.max(id_col).alias("head"))
     # One row per range from here on: each range is followed by the one below it, the lowest by the highest.
     order = Window.orderBy(F.desc("_range"))
     below = F.coalesce(F.lead("head").over(order), F.first("head").over(order))
     follows = heads.select("_range", below.alias("head"))
     bodies = docs.join(F.broadcast(follows.select("head").distinct()), F.col(id_col) == F.col("head")).dropDuplicates(["head"])
+    bodies = bodies.withColumns(added)
     edge = follows.join(bodies.select("head", F.struct(*columns).alias("_edge")), "head").select("_range", "_edge")
     inside = F.lead(F.struct(*columns)).over(Window.partitionBy("_range").orderBy(F.desc(id_col), *columns[:1]))
     joined = placed.withColumn("_inside", F.when(F.col("_range") >= 0, inside)).join(edge, "_range", "left")
@@ -95,11 +96,11 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     null id no text follows. Rows that repeat an id follow each other.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    own = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("print", fingerprint(F.col("text")))
+    own = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     n, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
     start = F.substring("text", F.lit(1), n - half)
     edited = F.concat(start, F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), half))
-    out = with_next(own, "id", ["text", "print"]).select("id", "print", F.col("next.print").alias("after"), n.cast("long").alias("n_chars"), edited.alias("edited"))
+    out = with_next(own, "id", ["text", "print"], {"print": fingerprint(F.col("text"))}).select("id", "print", F.col("next.print").alias("after"), n.cast("long").alias("n_chars"), edited.alias("edited"))
     out = out.withColumn("sha", F.sha2("edited", 256)).withColumn("changed", fingerprint(F.col("edited")))
     return out.select(
         F.col("id").alias(id_col),
