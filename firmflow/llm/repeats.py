@@ -212,7 +212,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     one document.
     """
     kept = docs.drop("n_words", "n_removed")
-    cuts = repeated_passages(docs, id_col, text_col, span).select(F.col("id").alias("_cut_id"), F.col("cuts").alias("_cuts"))
+    cuts = settled(repeated_passages(docs, id_col, text_col, span), "passage_cuts").toDF("_cut_id", "_cuts")
     joined = kept.join(cuts, kept[id_col] == cuts["_cut_id"], "left").drop("_cut_id")
     schema = T.StructType([*kept.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return joined.mapInArrow(_cut_batches(kept.columns.index(text_col), schema.names), schema)

@@ -2,31 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from firmflow.sources.store import write_table
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Free the shuffle files of a finished step at once; hand whole texts to Python workers in small batches.
+_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Use ``values`` for a while; settings that this Spark version lacks are left out."""
+    before = {}
+    try:
+        for key, value in values.items():
+            old = spark.conf.get(key, None)
+            try:
+                spark.conf.set(key, value)
+                before[key] = old
+            except PySparkException:
+                continue
+        yield
+    finally:
+        for key, old in before.items():
+            spark.conf.unset(key) if old is None else spark.conf.set(key, old)
 
 
 def settled(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and return the written table.
 
     Later steps read the table, so a lost executor costs no earlier step, and
-    the shuffle files of the finished step are freed at once instead of
-    filling the disks until the session ends.
+    the disks do not fill up with the shuffle files of finished steps.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_CLEANUP, None)
-    try:
-        conf.set(_CLEANUP, "true")
-    except PySparkException:  # a Spark version without this setting frees the files later
-        return write_table(df, name)
-    try:
+    with _settings(df.sparkSession, _WRITING):
         return write_table(df, name)
-    finally:
-        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
