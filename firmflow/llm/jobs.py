@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmflow.llm import decontaminate, fingerprint, jaccard, licenses, mixture, repeats, toxicity
+from firmflow.llm import decontaminate, fingerprint, jaccard, licenses, mixture, repeats, suffix_tree, token_counts, toxicity
 from firmflow.llm.tables import read_documents
 
 
@@ -47,3 +49,17 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents before and after half of each text is overwritten by the next one."""
     return fingerprint.edited_fingerprints(read_documents(spark, data_dir))
+
+
+def section_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens in every line of every document; the vocabulary lies in ``tokenizer_dir``, by default the one that TOKENIZER_DIR names."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_counts.section_tokens(read_documents(spark, data_dir), f"file://{ranks}" if ranks.startswith("/") else ranks)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a suffix tree learned from six sevenths of them; the others are held out."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = suffix_tree.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
