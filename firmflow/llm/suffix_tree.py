@@ -175,8 +175,8 @@ def _score(tree, common, total: int):
                         batch.column(0).slice(block.rows.start, n),
                         pa.array(block.counts() + 1),
                         pa.array(np.bincount(row[hit], minlength=n)),
-                        pa.array(np.bincount(row[hit], logs[at[hit]], n)),
-                        pa.array(text_scores(tree.value, block, shares)),
+                        pa.array(np.bincount(row[hit], logs[at[hit]], n).astype(float)),
+                        pa.array(text_scores(tree.value, block, shares).astype(float)),
                         pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[~hit].view(np.int64))),
                     ],
                     names=["id", "n_tokens", "known", "logs", "score", "rare"],
