@@ -247,7 +247,8 @@ def class_metrics(scores: DataFrame, keys: Sequence[str] = GROUP_KEYS, p: str =
     The group mean is a small per-group table joined back to the rows.
     """
     keys = list(keys)
-    means = scores.groupBy(*keys).agg(F.avg(p).alias("_mean_p"))
+    # The rounded mean of equal scores can lie just outside them.
+    means = scores.groupBy(*keys).agg(F.least(F.greatest(F.avg(p), F.min(p)), F.max(p)).alias("_mean_p"))
     rows = null_safe_join(scores, means, keys)
     at_half = _counts_at(F.lit(cut), p, y)
     at_mean = _counts_at(F.col("_mean_p"), p, y)
