@@ -7,94 +7,46 @@ treats null as equal to null and joins here are null-safe).
 Everything is built on the *score ladder*: per group and distinct score v,
 the positive and negative rows at v and at or above v. Counting per distinct
 score first is a partially aggregated group-by, so a group with billions of
-rows and few distinct scores shrinks before any shuffle. The running sums
-along the scores avoid a window over a whole group: they are taken inside
-(group, score bucket) slices, and the offsets of the higher buckets come from
-a small per-bucket table (at most ``buckets`` rows per group).
+rows and few distinct scores shrinks before any shuffle. The running sums come
+from :mod:`firmflow.operators.ranks`. Reports that need several statistics
+write the ladder once and derive all of them from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmflow.operators.ranks import count_values, null_safe_join, running_totals
+from firmflow.sources.store import write_table
+
 GROUP_KEYS = ("model", "lambda", "mtry", "min_node_size", "fold")
 TUNING_KEYS = ("model", "lambda", "mtry", "min_node_size")
 NEG_INF = float("-inf")
 POS_INF = float("inf")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` where null equals null; the keys appear once, from the left side."""
-    keys = list(keys)
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
-def _bucket(p: Column, buckets: int) -> Column:
-    """Score bucket, a non-decreasing function of p (scores outside [0, 1] go to the edge buckets)."""
-    b = F.floor(p * F.lit(float(buckets))).cast("int")
-    return F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1))
-
-
-def score_ladder(scores: DataFrame, keys: Sequence[str] = GROUP_KEYS, p: str = "p", y: str = "y", buckets: int = 1024) -> DataFrame:
+def score_ladder(scores: DataFrame, keys: Sequence[str] = GROUP_KEYS, p: str = "p", y: str = "y", slices: int | None = None) -> DataFrame:
     """Per group and distinct score: pos, neg, pos_ge, neg_ge, prev_p, n_pos, n_neg.
 
     ``pos_ge``/``neg_ge`` count rows with score >= p; ``prev_p`` is the next
     lower distinct score of the group (null for the lowest).
     """
-    keys = list(keys)
-    counts = scores.groupBy(*keys, F.col(p).alias("p")).agg(
-        F.sum((F.col(y) == 1).cast("long")).alias("pos"),
-        F.sum((F.col(y) == 0).cast("long")).alias("neg"),
-    )
-    counts = counts.withColumn("_b", _bucket(F.col("p"), buckets))
-
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy(F.col("p").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_bucket_asc = Window.partitionBy(*keys, "_b").orderBy(F.col("p").asc())
-    local = counts.select(
-        *keys,
-        "p",
-        "pos",
-        "neg",
-        "_b",
-        F.sum("pos").over(in_bucket).alias("_pos_ge_local"),
-        F.sum("neg").over(in_bucket).alias("_neg_ge_local"),
-        F.lag("p").over(in_bucket_asc).alias("_prev_local"),
-    )
-
-    per_bucket = counts.groupBy(*keys, "_b").agg(
-        F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"), F.max("p").alias("_bmax")
-    )
-    higher = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    lower = Window.partitionBy(*keys).orderBy(F.col("_b").asc())
-    whole = Window.partitionBy(*keys)
-    offsets = per_bucket.select(
-        *keys,
-        "_b",
-        F.coalesce(F.sum("_bpos").over(higher), F.lit(0)).alias("_pos_above"),
-        F.coalesce(F.sum("_bneg").over(higher), F.lit(0)).alias("_neg_above"),
-        F.lag("_bmax").over(lower).alias("_prev_bucket_max"),
-        F.sum("_bpos").over(whole).alias("n_pos"),
-        F.sum("_bneg").over(whole).alias("n_neg"),
-    )
-    joined = null_safe_join(local, offsets, [*keys, "_b"])
-    return joined.select(
+    counts = {"pos": F.sum((F.col(y) == 1).cast("long")), "neg": F.sum((F.col(y) == 0).cast("long"))}
+    ranked = running_totals(count_values(scores, keys, p, counts, slices), keys, ["pos", "neg"])
+    return ranked.select(
         *keys,
-        "p",
+        F.col("value").alias("p"),
         "pos",
         "neg",
-        (F.col("_pos_ge_local") + F.col("_pos_above")).alias("pos_ge"),
-        (F.col("_neg_ge_local") + F.col("_neg_above")).alias("neg_ge"),
-        F.coalesce(F.col("_prev_local"), F.col("_prev_bucket_max")).alias("prev_p"),
-        "n_pos",
-        "n_neg",
+        (F.col("pos_total") - F.col("pos_le") + F.col("pos")).alias("pos_ge"),
+        (F.col("neg_total") - F.col("neg_le") + F.col("neg")).alias("neg_ge"),
+        F.col("prev_value").alias("prev_p"),
+        F.col("pos_total").alias("n_pos"),
+        F.col("neg_total").alias("n_neg"),
     )
 
 
@@ -112,8 +64,11 @@ def roc_points(scores: DataFrame, keys: Sequence[str] = GROUP_KEYS, p: str = "p"
     yields the threshold just below it, so a group with k distinct scores has
     k + 1 rows. Higher scores always mean positive.
     """
-    keys = list(keys)
-    lad = score_ladder(scores, keys, p, y)
+    return roc_of(score_ladder(scores, keys, p, y), keys)
+
+
+def roc_of(lad: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """:func:`roc_points` from a score ladder."""
     thr = F.when(F.col("prev_p").isNull(), F.lit(NEG_INF)).otherwise((F.col("prev_p") + F.col("p")) / F.lit(2.0))
     steps = lad.select(
         *keys,
@@ -147,18 +102,23 @@ def auc(scores: DataFrame, keys: Sequence[str] = GROUP_KEYS, p: str = "p", y: st
 
     Computed from the score ladder as the Mann-Whitney sum, null when a class is absent.
     """
-    keys = list(keys)
-    lad = score_ladder(scores, keys, p, y)
+    return ladder_stats(score_ladder(scores, keys, p, y), keys).select(*keys, "n_pos", "n_neg", "auc")
+
+
+def ladder_stats(lad: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """n_pos, n_neg, rmse and auc per group of a score ladder."""
     won = F.col("neg").cast("double") * ((F.col("pos_ge") - F.col("pos")).cast("double") + F.lit(0.5) * F.col("pos"))
+    miss = F.col("pos") * (F.col("p") - 1) * (F.col("p") - 1) + F.col("neg") * F.col("p") * F.col("p")
     g = lad.groupBy(*keys).agg(
-        F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"), F.sum(won).alias("_won")
+        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), F.sum(won).alias("_won"), F.sum(miss).alias("_miss")
     )
-    denom = (F.col("n_pos") * F.col("n_neg")).cast("double")
+    pairs = F.col("n_pos").cast("double") * F.col("n_neg")
     return g.select(
         *keys,
         F.col("n_pos").cast("bigint"),
         F.col("n_neg").cast("bigint"),
-        F.when(denom > 0, F.col("_won") / denom).alias("auc"),
+        F.sqrt(F.try_divide(F.col("_miss"), F.col("n_pos") + F.col("n_neg"))).alias("rmse"),
+        F.when(pairs > 0, F.col("_won") / pairs).alias("auc"),
     )
 
 
@@ -317,49 +277,42 @@ def expected_loss_at(scores: DataFrame, threshold: float = 0.5, fp_cost: float =
     return g.select(*keys, "n", "fp", "fn", loss.alias("expected_loss"))
 
 
-def prevalence(scores: DataFrame, keys: Sequence[str] = TUNING_KEYS, y: str = "y", folds_only: bool = True) -> DataFrame:
-    """Mean label over the fold rows (or all rows) of each model and tuning point."""
-    rows = scores.where(F.col("fold").isNotNull()) if folds_only else scores
-    return rows.groupBy(*keys).agg(F.avg(F.col(y).cast("double")).alias("prev"))
+def best_threshold(roc: DataFrame, keys: Sequence[str] = GROUP_KEYS, weights: tuple[Column, Column] | None = None) -> DataFrame:
+    """Per group with both classes, the ROC row of greatest weighted sensitivity + specificity; ties take the smallest threshold.
 
-
-def best_threshold(
-    roc: DataFrame,
-    keys: Sequence[str] = GROUP_KEYS,
-    weight: Column | None = None,
-) -> DataFrame:
-    """Per group, the ROC row maximising sensitivity + weight * specificity; ties take the smallest threshold.
-
-    ``weight`` defaults to 1 (Youden). The choice is a max over a struct, a
-    partially aggregated group-by rather than a sort of each group.
+    ``weights`` are whole numbers (default 1 and 1, Youden). Sensitivity and
+    specificity are compared over their common denominator, as whole numbers,
+    so equal sums tie exactly. The choice is a max over a struct, which Spark
+    aggregates partially instead of sorting each group.
     """
-    w = weight if weight is not None else F.lit(1.0)
-    crit = F.col("sensitivity") + w * F.col("specificity")
-    cand = roc.where(F.col("sensitivity").isNotNull() & F.col("specificity").isNotNull())
-    best = cand.groupBy(*keys).agg(
-        F.max(F.struct(crit.alias("crit"), (-F.col("threshold")).alias("neg_t"), *[F.col(c) for c in ("threshold", "sensitivity", "specificity", "tp", "fp", "tn", "fn")])).alias("_b")
+    one = F.lit(1)
+    w_sens, w_spec = [w.cast("decimal(38,0)") for w in weights or (one, one)]
+    n_pos, n_neg = F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp")
+    crit = F.col("tp") * w_sens * n_neg + F.col("tn") * w_spec * n_pos
+    shown = ("threshold", "sensitivity", "specificity", "tp", "fp", "tn", "fn")
+    best = roc.where((n_pos > 0) & (n_neg > 0)).groupBy(*keys).agg(
+        F.max(F.struct(crit.alias("crit"), (-F.col("threshold")).alias("neg_t"), *shown)).alias("_b")
     )
-    return best.select(*keys, "_b.crit", "_b.threshold", "_b.sensitivity", "_b.specificity", "_b.tp", "_b.fp", "_b.tn", "_b.fn")
-
-
-def cost_weight(prev: Column, fp_cost: float = 1.0, fn_cost: float = 5.0) -> Column:
-    """Weight r = (1 - prev) / (cost * prev) of specificity, cost = FN / FP."""
-    return (F.lit(1.0) - prev) / (F.lit(fn_cost / fp_cost) * prev)
+    return best.select(*keys, *[f"_b.{c}" for c in shown])
 
 
 def best_cost_threshold(scores: DataFrame, fp_cost: float = 1.0, fn_cost: float = 5.0, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
     """Cost-weighted optimal threshold per fold group (both classes present) with its expected loss.
 
-    Prevalence comes from all fold rows of the group's model and tuning point.
+    Specificity weighs (1 - prev) / (prev FN / FP); prevalence comes from all
+    fold rows of the group's model and tuning point.
     """
-    keys = list(keys)
-    tuning = [k for k in keys if k != "fold"]
     folds = scores.where(F.col("fold").isNotNull())
-    roc = roc_points(folds, keys)
-    roc = roc.where((F.col("tp") + F.col("fn") > 0) & (F.col("tn") + F.col("fp") > 0))
-    prev = prevalence(folds, tuning)
-    roc = null_safe_join(roc, prev, tuning)
-    best = best_threshold(roc, keys + ["prev"], cost_weight(F.col("prev"), fp_cost, fn_cost))
+    return cost_thresholds_of(write_table(score_ladder(folds, keys), "score_ladder"), fp_cost, fn_cost, keys)
+
+
+def cost_thresholds_of(lad: DataFrame, fp_cost: float = 1.0, fn_cost: float = 5.0, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """:func:`best_cost_threshold` from the score ladder of the fold rows."""
+    tuning = [k for k in keys if k != "fold"]
+    classes = lad.groupBy(*tuning).agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+    ratio = Fraction(str(fn_cost)) / Fraction(str(fp_cost))
+    weights = (F.col("_pos") * F.lit(ratio.numerator), F.col("_neg") * F.lit(ratio.denominator))
+    best = best_threshold(null_safe_join(roc_of(lad, keys), classes, tuning), keys, weights)
     n = F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
     return best.select(
         *keys,
@@ -375,10 +328,7 @@ def best_cost_threshold(scores: DataFrame, fp_cost: float = 1.0, fn_cost: float
 
 def youden_threshold(scores: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
     """Threshold maximising sensitivity + specificity per group with both classes (holdout included)."""
-    roc = roc_points(scores, keys)
-    roc = roc.where((F.col("tp") + F.col("fn") > 0) & (F.col("tn") + F.col("fp") > 0))
-    best = best_threshold(roc, keys)
-    return best.select(
+    return best_threshold(roc_points(scores, keys), keys).select(
         *keys, "threshold", "sensitivity", "specificity",
         (F.col("sensitivity") + F.col("specificity") - F.lit(1.0)).alias("youden"),
     )
@@ -402,49 +352,84 @@ def loss_curve(scores: DataFrame, fp_cost: float = 1.0, fn_cost: float = 5.0, ke
 
 def fold_summary(scores: DataFrame, keys: Sequence[str] = TUNING_KEYS) -> DataFrame:
     """Per model and tuning point over fold rows: n_folds, cv_rmse, cv_auc (one-class folds left out), prevalence."""
-    keys = list(keys)
-    folds = scores.where(F.col("fold").isNotNull())
-    per_fold = null_safe_join(group_stats(folds, keys + ["fold"]), auc(folds, keys + ["fold"]), keys + ["fold"])
-    s = per_fold.groupBy(*keys).agg(
+    return fold_summary_of(score_ladder(scores.where(F.col("fold").isNotNull()), [*keys, "fold"]), keys)
+
+
+def fold_summary_of(lad: DataFrame, keys: Sequence[str] = TUNING_KEYS) -> DataFrame:
+    """:func:`fold_summary` from the score ladder of the fold rows."""
+    return ladder_stats(lad, [*keys, "fold"]).groupBy(*keys).agg(
         F.countDistinct("fold").cast("bigint").alias("n_folds"),
         F.avg("rmse").alias("cv_rmse"),
         F.avg("auc").alias("cv_auc"),
+        F.try_divide(F.sum("n_pos").cast("double"), F.sum(F.col("n_pos") + F.col("n_neg"))).alias("prevalence"),
     )
-    prev = folds.groupBy(*keys).agg(F.avg(F.col("y").cast("double")).alias("prevalence"))
-    return null_safe_join(s, prev, keys)
 
 
-def best_tuning(summary: DataFrame, model: str = "model", metric: str = "cv_rmse", tie_keys: Sequence[str] = ("lambda", "mtry", "min_node_size")) -> DataFrame:
-    """Per model the tuning point with the lowest metric; ties to the smallest tuning values, null first."""
-    best = summary.groupBy(model).agg(F.min(F.struct(F.col(metric), *[F.col(k) for k in tie_keys])).alias("_b"))
-    return best.select(model, *[F.col(f"_b.{k}").alias(k) for k in tie_keys], F.col(f"_b.{metric}").alias(metric))
+def fold_rmse(scores: DataFrame, keys: Sequence[str] = TUNING_KEYS) -> DataFrame:
+    """Per model and tuning point: cv_rmse, the mean RMSE of the folds."""
+    folds = scores.where(F.col("fold").isNotNull())
+    return group_stats(folds, [*keys, "fold"]).groupBy(*keys).agg(F.avg("rmse").alias("cv_rmse"))
+
+
+def best_tuning(
+    summary: DataFrame,
+    model: str = "model",
+    metric: str = "cv_rmse",
+    tie_keys: Sequence[str] = ("lambda", "mtry", "min_node_size"),
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Per model the tuning point with the lowest metric; ties to the smallest tuning values, null first.
+
+    ``carry`` names further columns of the chosen row to keep.
+    """
+    best = summary.groupBy(model).agg(F.min(F.struct(metric, *tie_keys, *carry)).alias("_b"))
+    return best.select(model, *[f"_b.{k}" for k in (*tie_keys, metric, *carry)])
+
+
+def chosen_ladder(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each model's best tuning point (with cv_rmse and cv_auc), and the score ladder of its fold and holdout rows.
+
+    The scores are read once; everything else comes from the written ladder.
+    """
+    lad = write_table(score_ladder(scores), "score_ladder")
+    best = best_tuning(fold_summary_of(lad.where(F.col("fold").isNotNull())), carry=["cv_auc"])
+    return best, null_safe_join(lad, best.select(*TUNING_KEYS), TUNING_KEYS)
+
+
+def mean_cost_threshold(lad: DataFrame, fp_cost: float, fn_cost: float) -> DataFrame:
+    """Per model: mean cost-weighted threshold of its folds and the mean expected loss there."""
+    return cost_thresholds_of(lad.where(F.col("fold").isNotNull()), fp_cost, fn_cost).groupBy("model").agg(
+        F.avg("threshold").alias("cv_threshold"), F.avg("expected_loss").alias("cv_expected_loss")
+    )
 
 
 def model_comparison(scores: DataFrame, fp_cost: float = 1.0, fn_cost: float = 5.0) -> DataFrame:
     """Per model at its best tuning point: CV RMSE, AUC, cost threshold and loss; holdout RMSE and AUC."""
-    tuning = list(TUNING_KEYS)
-    summary = fold_summary(scores, tuning)
-    best = best_tuning(summary)
-    rows = null_safe_join(scores, best.select(*tuning), tuning)
-    cv = null_safe_join(best, summary.select(*tuning, "cv_auc"), tuning)
-    thr = best_cost_threshold(rows, fp_cost, fn_cost).groupBy("model").agg(
-        F.avg("threshold").alias("cv_threshold"), F.avg("expected_loss").alias("cv_expected_loss")
+    best, lad = chosen_ladder(scores)
+    thr = mean_cost_threshold(lad, fp_cost, fn_cost)
+    hold = ladder_stats(lad.where(F.col("fold").isNull()), ["model"]).select(
+        "model", F.col("rmse").alias("holdout_rmse"), F.col("auc").alias("holdout_auc")
     )
-    hold = rows.where(F.col("fold").isNull())
-    h_stats = group_stats(hold, ["model"]).select("model", F.col("rmse").alias("holdout_rmse"))
-    h_auc = auc(hold, ["model"]).select("model", F.col("auc").alias("holdout_auc"))
-    out = cv.join(thr, "model", "left").join(h_stats, "model", "left").join(h_auc, "model", "left")
+    out = best.join(thr, "model", "left").join(hold, "model", "left")
     return out.select("model", "cv_rmse", "cv_auc", "cv_threshold", "cv_expected_loss", "holdout_rmse", "holdout_auc")
 
 
 def holdout_at_cv_threshold(scores: DataFrame, fp_cost: float = 1.0, fn_cost: float = 5.0) -> DataFrame:
     """Per model: the mean CV cost threshold at the best tuning point, applied to its holdout rows."""
-    tuning = list(TUNING_KEYS)
-    best = best_tuning(fold_summary(scores, tuning))
-    rows = null_safe_join(scores, best.select(*tuning), tuning)
-    thr = best_cost_threshold(rows, fp_cost, fn_cost).groupBy("model").agg(F.avg("threshold").alias("threshold"))
-    hold = rows.where(F.col("fold").isNull()).join(thr, "model")
-    c = _counts_at(F.col("threshold"), "p", "y")
-    g = hold.groupBy("model").agg(F.first("threshold").alias("threshold"), *[v.alias(k) for k, v in c.items()], F.count(F.lit(1)).cast("bigint").alias("n"))
+    _, lad = chosen_ladder(scores)
+    thr = mean_cost_threshold(lad, fp_cost, fn_cost).select("model", F.col("cv_threshold").alias("threshold"))
+    hold = lad.where(F.col("fold").isNull()).join(thr, "model")
+    called = F.col("p") >= F.col("threshold")
+
+    def total(count: str, when: Column) -> Column:
+        return F.sum(F.when(when, F.col(count)).otherwise(0)).cast("bigint")
+
+    g = hold.groupBy("model", "threshold").agg(
+        total("pos", called).alias("tp"),
+        total("neg", called).alias("fp"),
+        total("neg", ~called).alias("tn"),
+        total("pos", ~called).alias("fn"),
+        F.sum(F.col("pos") + F.col("neg")).cast("bigint").alias("n"),
+    )
     loss = (F.lit(fp_cost) * F.col("fp") + F.lit(fn_cost) * F.col("fn")) / F.col("n")
     return g.select("model", "threshold", "tp", "fp", "tn", "fn", "n", loss.alias("expected_loss"))

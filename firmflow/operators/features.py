@@ -222,12 +222,3 @@ def constant_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     items = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("variance")) for c in cols]
     long = wide.select(F.explode(F.array(*items)).alias("_v")).select("_v.*")
     return long.withColumn("dropped", F.coalesce(F.col("variance") == 0, F.lit(False)))
-
-
-def drop_constant(df: DataFrame, pattern: str = "flag") -> DataFrame:
-    """Drop the columns whose name contains ``pattern`` and whose sample variance is 0."""
-    cols = [c for c in df.columns if pattern in c]
-    if not cols:
-        return df
-    row = constant_columns(df, cols).where("dropped").select("column_name").collect()
-    return df.drop(*[r[0] for r in row])

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firmflow.functions.nullsafe import nan_to_null
+from firmflow.operators.ranks import count_values, null_safe_join, quantile, running_totals
 
 
 def _is_floating(dtype: T.DataType) -> bool:
@@ -48,38 +49,20 @@ def to_long(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), value:
     return df.select(*keep, F.explode(F.array(*items)).alias("_l")).select(*keep, "_l.*")
 
 
-def exact_quantiles(value: str | Column, probs: Sequence[float]) -> Column:
-    """Array of exact quantiles, linear interpolation at position 1 + q (n - 1).
-
-    Spark's ``percentile`` keeps a value -> count map per group, so memory per
-    group follows the number of distinct values, not rows.
-    """
-    c = F.col(value) if isinstance(value, str) else value
-    return F.percentile(c, F.array(*[F.lit(float(p)) for p in probs]))
-
-
 def distribution(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
     """n, mean, q1, median, q3, min, max, sd (sample) of ``value`` per group, over non-null values."""
-    v = F.col(value)
-    g = df.where(v.isNotNull()).groupBy(*group_cols).agg(
-        F.count(v).alias("n"),
-        F.avg(v).alias("mean"),
-        exact_quantiles(v, (0.25, 0.5, 0.75)).alias("_q"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        F.stddev_samp(v).alias("sd"),
-    )
-    return g.select(
-        *group_cols,
-        F.col("n").cast("bigint"),
-        "mean",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-        F.col("min").cast("double"),
-        F.col("max").cast("double"),
-        "sd",
-    )
+    v, n = F.col("value"), F.col("n")
+    counted = count_values(df.where(F.col(value).isNotNull()), group_cols, value, {"n": F.count(F.lit(1))})
+    means = counted.groupBy(*group_cols).agg((F.sum(v * n) / F.sum(n)).alias("mean"))
+    off = v - F.col("mean")
+    ranked = null_safe_join(running_totals(counted, group_cols, ["n"]), means, group_cols)
+    return ranked.groupBy(*group_cols, "mean").agg(
+        F.sum(n).cast("bigint").alias("n"),
+        *[quantile(q).alias(name) for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))],
+        F.min(v).cast("double").alias("min"),
+        F.max(v).cast("double").alias("max"),
+        F.sqrt(F.try_divide(F.sum(n * off * off), F.sum(n) - 1)).alias("sd"),
+    ).select(*group_cols, "n", "mean", "q1", "median", "q3", "min", "max", "sd")
 
 
 def equal_width_histogram(df: DataFrame, group_cols: Sequence[str], value: str, bins: int = 100) -> DataFrame:
@@ -129,81 +112,56 @@ def frequencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def _count_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return count_values(to_long(df, cols), ["column_name"], "value", {"n": F.count(F.lit(1))})
+
+
+def _missing_counts(counted: DataFrame) -> DataFrame:
+    """Null rows per column; every column has a row."""
+    return counted.groupBy("column_name").agg(F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("missing"))
+
+
 def five_number(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """min, q1, median, mean, q3, max and n_missing per column (NaN missing)."""
-    long = to_long(df, cols)
-    v = F.col("value")
-    g = long.groupBy("column_name").agg(
+    counted = _count_columns(df, cols)
+    v, n = F.col("value"), F.col("n")
+    stats = running_totals(counted, ["column_name"], ["n"]).groupBy("column_name").agg(
         F.min(v).alias("min"),
-        exact_quantiles(v, (0.25, 0.5, 0.75)).alias("_q"),
-        F.avg(v).alias("mean"),
+        *[quantile(q).alias(name) for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))],
+        (F.sum(v * n) / F.sum(n)).alias("mean"),
         F.max(v).alias("max"),
-        F.count_if(v.isNull()).cast("bigint").alias("n_missing"),
-    )
-    return g.select(
-        "column_name",
-        "min",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        "mean",
-        F.col("_q")[2].alias("q3"),
-        "max",
-        "n_missing",
     )
+    out = _missing_counts(counted).join(stats, "column_name", "left")
+    return out.select("column_name", "min", "q1", "median", "mean", "q3", "max", F.col("missing").alias("n_missing"))
 
 
 DESCRIBE_PROBS = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95)
 
 
-def extreme_distinct(long: DataFrame, k: int = 5, salt_buckets: int = 64) -> DataFrame:
-    """Per column_name: the k smallest and k largest distinct values, both ascending.
-
-    Two-stage top-k: distinct values are first ranked inside (column, salt)
-    slices, keeping k per slice and side, then ranked again per column. No
-    task ever holds all distinct values of a column.
-    """
-    distinct = long.where(F.col("value").isNotNull()).select("column_name", "value").distinct()
-    salted = distinct.withColumn("_salt", F.pmod(F.xxhash64("value"), F.lit(salt_buckets)))
-    w_lo = Window.partitionBy("column_name", "_salt").orderBy(F.col("value").asc())
-    w_hi = Window.partitionBy("column_name", "_salt").orderBy(F.col("value").desc())
-    first = (
-        salted.withColumn("_r_lo", F.row_number().over(w_lo))
-        .withColumn("_r_hi", F.row_number().over(w_hi))
-        .where((F.col("_r_lo") <= k) | (F.col("_r_hi") <= k))
-        .select("column_name", "value")
-    )
-    w2_lo = Window.partitionBy("column_name").orderBy(F.col("value").asc())
-    w2_hi = Window.partitionBy("column_name").orderBy(F.col("value").desc())
-    ranked = first.withColumn("_r_lo", F.row_number().over(w2_lo)).withColumn("_r_hi", F.row_number().over(w2_hi))
-    return ranked.groupBy("column_name").agg(
-        F.array_sort(F.collect_list(F.when(F.col("_r_lo") <= k, F.col("value")))).alias("lowest"),
-        F.array_sort(F.collect_list(F.when(F.col("_r_hi") <= k, F.col("value")))).alias("highest"),
-    )
-
-
-def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """n, missing, distinct, mean, seven quantiles, five lowest and highest distinct values per column."""
-    long = to_long(df, cols)
-    v = F.col("value")
-    stats = long.groupBy("column_name").agg(
-        F.count(v).cast("bigint").alias("n"),
-        F.count_if(v.isNull()).cast("bigint").alias("missing"),
-        F.countDistinct(v).cast("bigint").alias("distinct"),
-        F.avg(v).alias("mean"),
-        exact_quantiles(v, DESCRIBE_PROBS).alias("_q"),
-    )
-    ext = extreme_distinct(long)
-    names = ["p05", "p10", "p25", "p50", "p75", "p90", "p95"]
-    out = stats.join(ext, "column_name", "left")
-    return out.select(
+def describe(df: DataFrame, cols: Sequence[str], k: int = 5) -> DataFrame:
+    """n, missing, distinct, mean, seven quantiles, ``k`` lowest and highest distinct values per column."""
+    counted = _count_columns(df, cols)
+    v, n = F.col("value"), F.col("n")
+    ranked = running_totals(counted.withColumn("d", F.lit(1)), ["column_name"], ["n", "d"])
+    names = [f"p{round(q * 100):02d}" for q in DESCRIBE_PROBS]
+    stats = ranked.groupBy("column_name").agg(
+        F.sum(n).cast("bigint").alias("n"),
+        F.count(v).cast("bigint").alias("distinct"),
+        (F.sum(v * n) / F.sum(n)).alias("mean"),
+        *[quantile(q).alias(name) for name, q in zip(names, DESCRIBE_PROBS)],
+        F.array_sort(F.collect_list(F.when(F.col("d_le") <= k, v))).alias("lowest"),
+        F.array_sort(F.collect_list(F.when(F.col("d_le") > F.col("d_total") - k, v))).alias("highest"),
+    )
+    none = F.array().cast("array<double>")
+    return _missing_counts(counted).join(stats, "column_name", "left").select(
         "column_name",
-        "n",
+        F.coalesce("n", F.lit(0)).alias("n"),
         "missing",
-        "distinct",
+        F.coalesce("distinct", F.lit(0)).alias("distinct"),
         "mean",
-        *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)],
-        F.coalesce(F.col("lowest"), F.array().cast("array<double>")).alias("lowest"),
-        F.coalesce(F.col("highest"), F.array().cast("array<double>")).alias("highest"),
+        *names,
+        F.coalesce("lowest", none).alias("lowest"),
+        F.coalesce("highest", none).alias("highest"),
     )
 
 

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmflow.operators import features as feat
+from firmflow.operators.growth import MEASURES
 from firmflow.plans.panel_jobs import load_panel
-from firmflow.plans.sql_parts import CHANGE_CTE, PANEL_CTE, SAMPLE_CTE
+from firmflow.plans.sql_parts import CHANGE_CTE, SAMPLE_CTE, panel_cte
 from firmflow.plans.study import study_rows
 
 PL_OUT = [f"{x}_pl" for x in feat.PL_NAMES]
 BS_OUT = [f"{x}_bs" for x in feat.BS_NAMES]
+RATIO_INPUTS = ("sales", *feat.ASSET_PARTS, *feat.PL_NAMES, *feat.BS_NAMES)
+CATEGORY_INPUTS = ("ind2", "foreign", "gender", "region_m", "urban_m")
 
 
 def ratio_rows(panel: DataFrame) -> DataFrame:
@@ -21,14 +24,14 @@ def ratio_rows(panel: DataFrame) -> DataFrame:
 
 def firm_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapsed industry, foreign-management indicator and fixed-level gender, region and urban codes."""
-    rows = feat.categoricals(load_panel(spark, data_dir))
+    rows = feat.categoricals(load_panel(spark, data_dir, CATEGORY_INPUTS))
     return rows.select("comp_id", "year", "ind2_cat", "foreign_management", "gender_m", "m_region_loc", "urban_level")
 
 
 _IND2_CAT = """coalesce(CASE WHEN i4 = 31 THEN 30 ELSE i4 END, 99)"""
 
 FIRM_CATEGORICALS_SQL = f"""
-WITH {PANEL_CTE},
+WITH {panel_cte(CATEGORY_INPUTS)},
 i AS (
   SELECT *, CASE WHEN i3 > 35 AND i3 < 55 THEN 40 ELSE i3 END AS i4
   FROM (SELECT *, CASE WHEN i2 < 26 THEN 20 ELSE i2 END AS i3
@@ -45,7 +48,7 @@ FROM i
 
 def asset_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asset-problem flag, assets clamped at zero and total assets per current firm-year."""
-    rows = feat.asset_features(load_panel(spark, data_dir))
+    rows = feat.asset_features(load_panel(spark, data_dir, feat.ASSET_PARTS))
     return rows.select("comp_id", "year", "flag_asset_problem", "intang_assets", "curr_assets", "fixed_assets", "total_assets_bs")
 
 
@@ -61,7 +64,7 @@ _ASSET_CTE = """a AS (
 ta AS (SELECT *, intang_assets + curr_assets + fixed_assets AS total_assets_bs FROM a)"""
 
 ASSET_FEATURES_SQL = f"""
-WITH {PANEL_CTE}, {_ASSET_CTE.format(src='panel')}
+WITH {panel_cte(feat.ASSET_PARTS)}, {_ASSET_CTE.format(src='panel')}
 SELECT comp_id, year, flag_asset_problem, intang_assets, curr_assets, fixed_assets, total_assets_bs FROM ta
 """
 
@@ -78,11 +81,11 @@ _RATIO_CTE = f"""rt AS (SELECT *, {_RATIO_COLUMNS} FROM ta)"""
 
 def pl_bs_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """P&L items over sales and balance-sheet items over total assets per current firm-year."""
-    return ratio_rows(load_panel(spark, data_dir)).select("comp_id", "year", *PL_OUT, *BS_OUT)
+    return ratio_rows(load_panel(spark, data_dir, RATIO_INPUTS)).select("comp_id", "year", *PL_OUT, *BS_OUT)
 
 
 PL_BS_RATIOS_SQL = f"""
-WITH {PANEL_CTE}, {_ASSET_CTE.format(src='panel')}, {_RATIO_CTE}
+WITH {panel_cte(RATIO_INPUTS)}, {_ASSET_CTE.format(src='panel')}, {_RATIO_CTE}
 SELECT comp_id, year, {', '.join(PL_OUT + BS_OUT)} FROM rt
 """
 
@@ -97,12 +100,12 @@ def _long(df: DataFrame, features, fields) -> DataFrame:
 
 def winsor_unit_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-negative ratios capped to [0, 1] with above-one and below-zero flags, one row per feature."""
-    rows = feat.winsor_unit(ratio_rows(load_panel(spark, data_dir)))
+    rows = feat.winsor_unit(ratio_rows(load_panel(spark, data_dir, RATIO_INPUTS)))
     return _long(rows, feat.UNIT_RATIOS, ["value", "flag_high", "flag_error"])
 
 
 WINSOR_UNIT_RATIOS_SQL = f"""
-WITH {PANEL_CTE}, {_ASSET_CTE.format(src='panel')}, {_RATIO_CTE},
+WITH {panel_cte(RATIO_INPUTS)}, {_ASSET_CTE.format(src='panel')}, {_RATIO_CTE},
 u AS ({' UNION ALL '.join(f"SELECT comp_id, year, '{f}' AS feature, {f} AS r FROM rt" for f in feat.UNIT_RATIOS)}),
 h AS (SELECT *, CAST(r > 1 AS INTEGER) AS flag_high, CASE WHEN r > 1 THEN 1.0 ELSE r END AS r1 FROM u)
 SELECT comp_id, year, feature, CASE WHEN r1 < 0 THEN 0.0 ELSE r1 END AS value, flag_high, CAST(r1 < 0 AS INTEGER) AS flag_error FROM h
@@ -111,12 +114,12 @@ SELECT comp_id, year, feature, CASE WHEN r1 < 0 THEN 0.0 ELSE r1 END AS value, f
 
 def winsor_signed_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed ratios clamped to [-1, 1] with low, high and zero flags and squares, one row per feature."""
-    rows = feat.winsor_signed(ratio_rows(load_panel(spark, data_dir)))
+    rows = feat.winsor_signed(ratio_rows(load_panel(spark, data_dir, RATIO_INPUTS)))
     return _long(rows, feat.SIGNED_RATIOS, ["value", "flag_low", "flag_high", "flag_zero", "quad"])
 
 
 WINSOR_SIGNED_RATIOS_SQL = f"""
-WITH {PANEL_CTE}, {_ASSET_CTE.format(src='panel')}, {_RATIO_CTE},
+WITH {panel_cte(RATIO_INPUTS)}, {_ASSET_CTE.format(src='panel')}, {_RATIO_CTE},
 u AS ({' UNION ALL '.join(f"SELECT comp_id, year, '{f}' AS feature, {f} AS r FROM rt" for f in feat.SIGNED_RATIOS)}),
 c AS (
   SELECT *, CAST(r < -1 AS INTEGER) AS flag_low, CAST(r > 1 AS INTEGER) AS flag_high,
@@ -145,12 +148,12 @@ def sample_feature_rows(panel: DataFrame) -> DataFrame:
 
 def constant_flag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample variance of each flag column over the study sample; zero-variance flags are dropped."""
-    rows = sample_feature_rows(load_panel(spark, data_dir))
+    rows = sample_feature_rows(load_panel(spark, data_dir, [*MEASURES, *RATIO_INPUTS, "balsheet_flag"]))
     return feat.constant_columns(rows, flag_candidates())
 
 
-def _sample_rows_sql() -> str:
-    return f"""{PANEL_CTE}, {CHANGE_CTE}, {SAMPLE_CTE},
+def _sample_rows_sql(*columns: str) -> str:
+    return f"""{panel_cte([*MEASURES, *columns])}, {CHANGE_CTE}, {SAMPLE_CTE},
 sr AS (SELECT p.* FROM panel p JOIN sample s ON p.comp_id = s.comp_id AND p.year = 2012)"""
 
 
@@ -165,7 +168,7 @@ _SIGNED_FLAGS = ", ".join(
 )
 
 CONSTANT_FLAG_COLUMNS_SQL = f"""
-WITH {_sample_rows_sql()}, {_ASSET_CTE.format(src='sr')}, {_RATIO_CTE},
+WITH {_sample_rows_sql(*RATIO_INPUTS, "balsheet_flag")}, {_ASSET_CTE.format(src='sr')}, {_RATIO_CTE},
 fl AS (SELECT balsheet_flag, flag_asset_problem, {_UNIT_FLAGS}, {_SIGNED_FLAGS} FROM rt),
 v AS ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, var_samp(CAST({c} AS DOUBLE)) AS variance FROM fl" for c in flag_candidates())})
 SELECT column_name, variance, coalesce(variance = 0, false) AS dropped FROM v
@@ -174,12 +177,12 @@ SELECT column_name, variance, coalesce(variance = 0, false) AS dropped FROM v
 
 def ceo_age_features(spark: SparkSession, data_dir: str, base: int = 2012) -> DataFrame:
     """CEO age flags, clamped and mean-imputed age and the young-CEO indicator for the sample firms."""
-    rows = feat.ceo_age(study_rows(load_panel(spark, data_dir), base=base), period_value=base)
+    rows = feat.ceo_age(study_rows(load_panel(spark, data_dir, [*MEASURES, "birth_year"]), base=base), period_value=base)
     return rows.select("comp_id", "ceo_age", "flag_low_ceo_age", "flag_high_ceo_age", "flag_miss_ceo_age", "ceo_young")
 
 
 CEO_AGE_FEATURES_SQL = f"""
-WITH {_sample_rows_sql()},
+WITH {_sample_rows_sql("birth_year")},
 a AS (SELECT comp_id, CAST(2012 - birth_year AS DOUBLE) AS age0 FROM sr),
 ca AS (SELECT *, CASE WHEN age0 < 25 THEN 25.0 WHEN age0 > 75 THEN 75.0 ELSE age0 END AS ac FROM a),
 m AS (SELECT avg(ac) AS mean_age FROM ca),
@@ -195,12 +198,12 @@ FROM f
 
 def labor_impute(spark: SparkSession, data_dir: str, base: int = 2012) -> DataFrame:
     """Average employees with missing values set to the sample mean, and a missing flag."""
-    rows = feat.labor_impute(study_rows(load_panel(spark, data_dir), base=base))
+    rows = feat.labor_impute(study_rows(load_panel(spark, data_dir, [*MEASURES, "labor_avg"]), base=base))
     return rows.select("comp_id", "labor_avg_mod", "flag_miss_labor_avg")
 
 
 LABOR_IMPUTE_SQL = f"""
-WITH {_sample_rows_sql()},
+WITH {_sample_rows_sql("labor_avg")},
 m AS (SELECT avg(labor_avg) AS mean_labor FROM sr)
 SELECT comp_id, coalesce(labor_avg, mean_labor) AS labor_avg_mod, CASE WHEN labor_avg IS NULL THEN 1 ELSE 0 END AS flag_miss_labor_avg
 FROM sr, m
@@ -215,7 +218,7 @@ def factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Levels per factor are few, so ranking them in a window per factor is cheap.
     """
-    rows = feat.categoricals(study_rows(load_panel(spark, data_dir)))
+    rows = feat.categoricals(study_rows(load_panel(spark, data_dir, [*MEASURES, *CATEGORY_INPUTS])))
     rows = rows.where(F.col("m_region_loc").isNotNull() & F.col("foreign_management").isNotNull() & F.col("ind2").isNotNull())
     items = [
         F.struct(
@@ -232,7 +235,7 @@ def factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FACTOR_LEVELS_SQL = f"""
-WITH {_sample_rows_sql()},
+WITH {_sample_rows_sql(*CATEGORY_INPUTS)},
 i AS (
   SELECT *, CASE WHEN i3 > 35 AND i3 < 55 THEN 40 ELSE i3 END AS i4
   FROM (SELECT *, CASE WHEN i2 < 26 THEN 20 ELSE i2 END AS i3

@@ -19,26 +19,27 @@ from firmflow.operators.growth import (
     in_band,
     size_window,
 )
+from firmflow.operators.ranks import count_values, quantile, running_totals
 from firmflow.plans.panel_jobs import consecutive_pairs, load_panel
-from firmflow.plans.sql_parts import CHANGE_CTE, GROWTH_LONG_CTE, PANEL_CTE, SAMPLE_CTE
+from firmflow.plans.sql_parts import CHANGE_CTE, GROWTH_LONG_CTE, SAMPLE_CTE, panel_cte
 from firmflow.sources.store import write_table
 
 
 def build_growth_sample(spark: SparkSession, data_dir: str, base: int = 2012, target: int = 2013) -> DataFrame:
     """One row per firm of the base year: base sales, three growth values and the fast-growth label; written."""
-    sample = growth_sample(load_panel(spark, data_dir), base, target)
+    sample = growth_sample(load_panel(spark, data_dir, MEASURES), base, target)
     return write_table(sample, "growth_sample")
 
 
 BUILD_GROWTH_SAMPLE_SQL = f"""
-WITH {PANEL_CTE}, {CHANGE_CTE}, {SAMPLE_CTE}
+WITH {panel_cte(MEASURES)}, {CHANGE_CTE}, {SAMPLE_CTE}
 SELECT * FROM sample
 """
 
 
 def growth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of 2012-2013 growth per measure, over all values and inside the +-2 band."""
-    g = growth_long(change_rows(load_panel(spark, data_dir)))
+    g = growth_long(change_rows(load_panel(spark, data_dir, MEASURES)))
     both = g.select("measure", F.lit(False).alias("banded"), "growth").unionByName(
         g.where(in_band("growth")).select("measure", F.lit(True).alias("banded"), "growth")
     )
@@ -46,7 +47,7 @@ def growth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GROWTH_PROFILE_SQL = f"""
-WITH {PANEL_CTE}, {CHANGE_CTE}, {GROWTH_LONG_CTE},
+WITH {panel_cte(MEASURES)}, {CHANGE_CTE}, {GROWTH_LONG_CTE},
 b AS (
   SELECT measure, false AS banded, growth FROM g WHERE growth IS NOT NULL
   UNION ALL
@@ -61,24 +62,24 @@ FROM b GROUP BY measure, banded
 
 def growth_sign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firms whose growth is positive, not positive or unknown, per measure."""
-    g = growth_long(change_rows(load_panel(spark, data_dir)))
+    g = growth_long(change_rows(load_panel(spark, data_dir, MEASURES)))
     return g.groupBy("measure", (F.col("growth") > 0).alias("is_positive")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
 GROWTH_SIGN_COUNTS_SQL = f"""
-WITH {PANEL_CTE}, {CHANGE_CTE}, {GROWTH_LONG_CTE}
+WITH {panel_cte(MEASURES)}, {CHANGE_CTE}, {GROWTH_LONG_CTE}
 SELECT measure, growth > 0 AS is_positive, count(*) AS n FROM g GROUP BY measure, growth > 0
 """
 
 
 def growth_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """100 equal-width bins of banded growth per measure, empty bins included."""
-    g = growth_long(change_rows(load_panel(spark, data_dir))).where(in_band("growth"))
+    g = growth_long(change_rows(load_panel(spark, data_dir, MEASURES))).where(in_band("growth"))
     return prof.equal_width_histogram(g, ["measure"], "growth", bins)
 
 
 GROWTH_HISTOGRAM_SQL = f"""
-WITH {PANEL_CTE}, {CHANGE_CTE}, {GROWTH_LONG_CTE},
+WITH {panel_cte(MEASURES)}, {CHANGE_CTE}, {GROWTH_LONG_CTE},
 b AS (SELECT measure, growth FROM g WHERE growth > -2 AND growth < 2),
 rg AS (SELECT measure, min(growth) AS lo, max(growth) AS hi, (max(growth) - min(growth)) / 100.0 AS w FROM b GROUP BY measure),
 bins AS (
@@ -104,8 +105,9 @@ def growth_label_quantile(spark: SparkSession, data_dir: str, q: float = 0.75) -
 
     The quantile is one aggregate row, broadcast to the sample rows.
     """
-    ch = change_rows(load_panel(spark, data_dir)).where(in_band("sales_y_on_y"))
-    thr = ch.agg(F.percentile("sales_y_on_y", F.lit(q)).alias("threshold"))
+    ch = change_rows(load_panel(spark, data_dir, MEASURES)).where(in_band("sales_y_on_y"))
+    counted = count_values(ch, [], "sales_y_on_y", {"n": F.count(F.lit(1))})
+    thr = running_totals(counted, [], ["n"]).agg(quantile(q).alias("threshold"))
     kept = ch.where(size_window("sales_base", SIZE_LO, SIZE_HI)).crossJoin(F.broadcast(thr))
     return kept.select(
         "comp_id",
@@ -116,7 +118,7 @@ def growth_label_quantile(spark: SparkSession, data_dir: str, q: float = 0.75) -
 
 
 GROWTH_LABEL_QUANTILE_SQL = f"""
-WITH {PANEL_CTE}, {CHANGE_CTE},
+WITH {panel_cte(MEASURES)}, {CHANGE_CTE},
 band AS (SELECT * FROM c WHERE sales_y_on_y > -2 AND sales_y_on_y < 2),
 t AS (SELECT quantile_cont(sales_y_on_y, 0.75) AS threshold FROM band)
 SELECT comp_id, sales_y_on_y, threshold, CASE WHEN sales_y_on_y >= threshold THEN 1 ELSE 0 END AS fast_growth
@@ -126,7 +128,7 @@ FROM band, t WHERE sales_base > 0 AND sales_base >= 1000 AND sales_base <= 10000
 
 def multi_growth_labels(spark: SparkSession, data_dir: str, threshold: float = 0.15) -> DataFrame:
     """Older variant: labels at 15 % growth of sales, profit and pre-tax income (no sign adjustment)."""
-    ch = change_rows(load_panel(spark, data_dir), adjust=False)
+    ch = change_rows(load_panel(spark, data_dir, MEASURES), adjust=False)
     for m in MEASURES:
         ch = ch.where(F.col(f"{m}_y_on_y").isNotNull())
     names = {"sales": "sales", "profit_loss_year": "profit", "inc_bef_tax": "inc"}
@@ -138,7 +140,7 @@ def multi_growth_labels(spark: SparkSession, data_dir: str, threshold: float = 0
 
 
 MULTI_GROWTH_LABELS_SQL = f"""
-WITH {PANEL_CTE},
+WITH {panel_cte(MEASURES)},
 r AS (
   SELECT comp_id, year, sales, profit_loss_year, inc_bef_tax FROM panel
   WHERE year IN (2012, 2013) AND sales IS NOT NULL AND profit_loss_year IS NOT NULL AND inc_bef_tax IS NOT NULL
@@ -164,7 +166,7 @@ def yearly_fast_growth_rates(spark: SparkSession, data_dir: str, first: int = 20
     All pairs come from one window over each firm's years (next row = next
     year), not from one job per year.
     """
-    panel = load_panel(spark, data_dir).withColumn("sales", adjust_sales("sales"))
+    panel = load_panel(spark, data_dir, MEASURES).withColumn("sales", adjust_sales("sales"))
     for m in MEASURES:
         panel = panel.where(F.col(m).isNotNull())
     pairs = consecutive_pairs(panel, ["sales"])
@@ -185,7 +187,7 @@ def yearly_fast_growth_rates(spark: SparkSession, data_dir: str, first: int = 20
 
 
 YEARLY_FAST_GROWTH_RATES_SQL = f"""
-WITH {PANEL_CTE},
+WITH {panel_cte(MEASURES)},
 r AS (
   SELECT comp_id, year, CASE WHEN sales < 0 THEN 1.0 ELSE sales END AS sales FROM panel
   WHERE sales IS NOT NULL AND profit_loss_year IS NOT NULL AND inc_bef_tax IS NOT NULL
@@ -207,18 +209,20 @@ FROM y LEFT JOIN k ON y.base_year = k.base_year
 
 def industry_growth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firms, mean and median growth and fast-growth share of the sample per collapsed industry."""
-    sample = growth_sample(load_panel(spark, data_dir), carry=["ind2"])
+    sample = growth_sample(load_panel(spark, data_dir, [*MEASURES, "ind2"]), carry=["ind2"])
     s = sample.withColumn("ind2_cat", feat.collapse_industry("ind2"))
-    return s.groupBy("ind2_cat").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.avg("sales_y_on_y").alias("mean_growth"),
-        F.percentile("sales_y_on_y", F.lit(0.5)).alias("median_growth"),
-        F.avg(F.col("fast_growth").cast("double")).alias("share_fast"),
+    counted = count_values(s, ["ind2_cat"], "sales_y_on_y", {"n": F.count(F.lit(1)), "n_fast": F.sum("fast_growth")})
+    n = F.sum("n")
+    return running_totals(counted, ["ind2_cat"], ["n"]).groupBy("ind2_cat").agg(
+        n.cast("bigint").alias("n"),
+        (F.sum(F.col("value") * F.col("n")) / n).alias("mean_growth"),
+        quantile(0.5).alias("median_growth"),
+        (F.sum("n_fast") / n).alias("share_fast"),
     )
 
 
 INDUSTRY_GROWTH_PROFILE_SQL = f"""
-WITH {PANEL_CTE}, {CHANGE_CTE}, {SAMPLE_CTE},
+WITH {panel_cte([*MEASURES, "ind2"])}, {CHANGE_CTE}, {SAMPLE_CTE},
 s AS (
   SELECT sample.*, p.ind2 FROM sample JOIN panel p ON p.comp_id = sample.comp_id AND p.year = 2012
 ),
@@ -237,13 +241,13 @@ FROM k GROUP BY ind2_cat
 
 def binned_mean_outcome(spark: SparkSession, data_dir: str, width: float = 0.5) -> DataFrame:
     """Share of fast-growing firms along bins of log size in millions."""
-    sample = growth_sample(load_panel(spark, data_dir))
+    sample = growth_sample(load_panel(spark, data_dir, MEASURES))
     x = sample.withColumn("x", F.ln(F.col("sales") / F.lit(1_000_000.0)))
     return prof.binned_mean(x, "x", "fast_growth", width)
 
 
 BINNED_MEAN_OUTCOME_SQL = f"""
-WITH {PANEL_CTE}, {CHANGE_CTE}, {SAMPLE_CTE},
+WITH {panel_cte(MEASURES)}, {CHANGE_CTE}, {SAMPLE_CTE},
 x AS (SELECT ln(sales / 1000000.0) AS x, fast_growth FROM sample)
 SELECT 0.5 * floor(x / 0.5) AS bin_lo, count(*) AS n, avg(x) AS mean_x, avg(CAST(fast_growth AS DOUBLE)) AS mean_fast
 FROM x GROUP BY 0.5 * floor(x / 0.5)

@@ -20,6 +20,7 @@ from firmflow.operators import evaluate as ev
 from firmflow.operators import features as feat
 from firmflow.operators import models as md
 from firmflow.operators import split as sp
+from firmflow.operators.growth import MEASURES
 from firmflow.plans.feature_jobs import flag_candidates
 from firmflow.plans.panel_jobs import age_rows, load_panel
 from firmflow.plans.study import study_rows
@@ -173,10 +174,9 @@ def _design(table: DataFrame, terms: Sequence[str], keep: Sequence[str]) -> tupl
 
 
 def _sample_design(spark: SparkSession, data_dir: str, set_name: str):
-    rows = study_rows(load_panel(spark, data_dir))
-    sets = dz.collect_coef_sets(load_table(spark, data_dir, "coef_terms"))
-    terms = [t for t, _ in sets[set_name]]
-    return rows, terms
+    fitted = dz.collect_coef_sets(load_table(spark, data_dir, "coef_terms"))[set_name]
+    rows = study_rows(load_panel(spark, data_dir, [*MEASURES, *dz.set_columns({set_name: fitted})]))
+    return rows, [t for t, _ in fitted]
 
 
 def fit_logit_terms(spark: SparkSession, data_dir: str, set_name: str = "logit_small") -> DataFrame:
@@ -209,7 +209,7 @@ def fit_lasso_path(spark: SparkSession, data_dir: str, set_name: str = "lasso_fi
 
 def ols_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of the fast-growth label on log size and its square, with classical inference."""
-    rows = study_rows(load_panel(spark, data_dir))
+    rows = study_rows(load_panel(spark, data_dir, MEASURES))
     x = rows.select(
         F.col("fast_growth").cast("double").alias("fast_growth"),
         F.ln(F.col("sales") / F.lit(1_000_000.0)).alias("sales_mil_log"),

@@ -7,22 +7,37 @@ same tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmflow.operators import features as feat
 from firmflow.operators import panel as pn
 from firmflow.operators.growth import MEASURES, adjust_sales
-from firmflow.plans.sql_parts import PANEL_CTE
+from firmflow.plans.sql_parts import PANEL_CTE, panel_cte
 from firmflow.sources.firm_years import load_firm_years
 from firmflow.sources.store import write_table
 
 STUDY_WINDOW = (2011, 2015)
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current panel of the statements in ``data_dir`` (not written)."""
-    return pn.current_panel(load_firm_years(spark, data_dir))
+AGE_COLUMNS = ("sales", "founded_year", "balsheet_notfullyear")
+
+
+def load_panel(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current panel of the statements in ``data_dir`` (not written): firm, year and ``columns`` (None: all).
+
+    The reduction packs whole rows, so Spark cannot prune them afterwards. Only
+    the named columns and the two that rank filings are read and shuffled. Filings
+    that these two cannot tell apart are ranked by the columns read, in table order.
+    """
+    statements = load_firm_years(spark, data_dir)
+    if columns is None:
+        return pn.current_panel(statements)
+    kept = [c for c in statements.columns if c in {"comp_id", "year", *columns}]
+    read = [c for c in statements.columns if c in {*kept, "filed_at", "sales"}]
+    return pn.current_panel(statements.select(*read)).select(*kept)
 
 
 def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +72,7 @@ FROM k JOIN d ON k.comp_id = d.comp_id AND k.year = d.year
 
 def firm_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per firm: first and last reported year, distinct years and missing years inside the span."""
-    return pn.period_gaps(load_panel(spark, data_dir))
+    return pn.period_gaps(load_firm_years(spark, data_dir))
 
 
 FIRM_YEAR_GAPS_SQL = f"""
@@ -71,11 +86,11 @@ FROM panel GROUP BY comp_id
 
 def complete_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every firm with every year of the panel; ``present`` marks reported firm-years."""
-    return pn.densify(load_panel(spark, data_dir), "sales")
+    return pn.densify(load_panel(spark, data_dir, ["sales"]), "sales")
 
 
 COMPLETE_PANEL_SQL = f"""
-WITH {PANEL_CTE},
+WITH {panel_cte(["sales"])},
 f AS (SELECT DISTINCT comp_id FROM panel),
 y AS (SELECT DISTINCT year FROM panel)
 SELECT f.comp_id, y.year, p.comp_id IS NOT NULL AS present, p.sales
@@ -92,7 +107,7 @@ def window_rows(panel: DataFrame, window=STUDY_WINDOW) -> DataFrame:
 
 def lag_log_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-firm log sales growth from the previous reported year, for firm-years of 2011-2015."""
-    rows = window_rows(load_panel(spark, data_dir))
+    rows = window_rows(load_panel(spark, data_dir, ["sales"]))
     return rows.select("comp_id", "year", "sales_mil_log", "prev_year", "d1_sales_mil_log")
 
 
@@ -111,7 +126,7 @@ d AS (
 )"""
 
 LAG_LOG_GROWTH_SQL = f"""
-WITH {PANEL_CTE}, {_WINDOW_CTE}
+WITH {panel_cte(["sales"])}, {_WINDOW_CTE}
 SELECT comp_id, year, sales_mil_log, prev_year, d1 AS d1_sales_mil_log FROM d
 """
 
@@ -124,7 +139,7 @@ def age_rows(panel: DataFrame) -> DataFrame:
 
 def age_and_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firm age, new-firm indicator and growth set to 0 for new firms, in the study's rule order."""
-    return age_rows(load_panel(spark, data_dir)).select("comp_id", "year", "age", "new", "d1_sales_mil_log")
+    return age_rows(load_panel(spark, data_dir, AGE_COLUMNS)).select("comp_id", "year", "age", "new", "d1_sales_mil_log")
 
 
 _AGE_CTE = """a AS (
@@ -142,20 +157,20 @@ an AS (
 )"""
 
 AGE_AND_NEW_SQL = f"""
-WITH {PANEL_CTE}, {_WINDOW_CTE}, {_AGE_CTE}
+WITH {panel_cte(AGE_COLUMNS)}, {_WINDOW_CTE}, {_AGE_CTE}
 SELECT comp_id, year, age, new, d1_sales_mil_log FROM an
 """
 
 
 def size_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted sales, log sales, sales in millions and its log (and square) per current firm-year."""
-    return feat.size_features(load_panel(spark, data_dir)).select(
+    return feat.size_features(load_panel(spark, data_dir, ["sales"])).select(
         "comp_id", "year", "sales_adj", "ln_sales", "sales_mil", "sales_mil_log", "sales_mil_log_sq"
     )
 
 
 SIZE_FEATURES_SQL = f"""
-WITH {PANEL_CTE},
+WITH {panel_cte(["sales"])},
 s AS (SELECT comp_id, year, CASE WHEN sales < 0 THEN 1.0 ELSE sales END AS sales_adj FROM panel),
 f AS (
   SELECT comp_id, year, sales_adj,
@@ -170,14 +185,14 @@ SELECT comp_id, year, sales_adj, ln_sales, sales_mil, sales_mil_log, sales_mil_l
 
 def size_growth_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared age and size, and growth winsorised at +-1.5 with low/high flags, for window rows."""
-    rows = feat.size_growth(age_rows(load_panel(spark, data_dir)), d1="d1_sales_mil_log")
+    rows = feat.size_growth(age_rows(load_panel(spark, data_dir, AGE_COLUMNS)), d1="d1_sales_mil_log")
     return rows.select(
         "comp_id", "year", "age2", "sales_mil_log_sq", "flag_low_d1", "flag_high_d1", "d1_mod", "d1_mod_sq"
     )
 
 
 SIZE_GROWTH_FEATURES_SQL = f"""
-WITH {PANEL_CTE}, {_WINDOW_CTE}, {_AGE_CTE},
+WITH {panel_cte(AGE_COLUMNS)}, {_WINDOW_CTE}, {_AGE_CTE},
 m AS (
   SELECT *, CASE WHEN d1_sales_mil_log < -1.5 THEN -1.5 WHEN d1_sales_mil_log > 1.5 THEN 1.5 ELSE d1_sales_mil_log END AS d1_mod
   FROM an
@@ -191,11 +206,11 @@ FROM m
 
 def period_change(spark: SparkSession, data_dir: str, base: int = 2012, target: int = 2013, measures=MEASURES) -> DataFrame:
     """Relative change of each measure from base to target year, for firms reported in both."""
-    return pn.period_change(load_panel(spark, data_dir), measures, base, target)
+    return pn.period_change(load_panel(spark, data_dir, measures), measures, base, target)
 
 
 PERIOD_CHANGE_SQL = f"""
-WITH {PANEL_CTE},
+WITH {panel_cte(MEASURES)},
 b AS (SELECT * FROM panel WHERE year = 2012),
 t AS (SELECT * FROM panel WHERE year = 2013),
 m AS (

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from firmflow.operators import profile as prof
 from firmflow.operators import split as sp
-from firmflow.operators.growth import growth_sample
+from firmflow.operators.growth import MEASURES, growth_sample
 from firmflow.operators.panel import normalise_nan
 from firmflow.plans.panel_jobs import consecutive_pairs, load_panel
-from firmflow.plans.sql_parts import CHANGE_CTE, PANEL_CTE, SAMPLE_CTE
+from firmflow.plans.sql_parts import CHANGE_CTE, SAMPLE_CTE, panel_cte
 from firmflow.sources.firm_years import DOUBLE_COLUMNS, FIRM_YEARS_COLUMNS, NUMERIC_COLUMNS, load_firm_years
 
 CATEGORY_COLUMNS = ("gender", "origin", "region_m", "ind2", "ind", "urban_m")
@@ -40,11 +40,11 @@ SELECT column_name, null_count, null_count / CAST(total AS DOUBLE) AS share FROM
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of every exact value of the categorical columns in the current panel."""
-    return prof.frequencies(load_panel(spark, data_dir), CATEGORY_COLUMNS)
+    return prof.frequencies(load_panel(spark, data_dir, CATEGORY_COLUMNS), CATEGORY_COLUMNS)
 
 
 CATEGORY_FREQUENCIES_SQL = f"""
-WITH {PANEL_CTE},
+WITH {panel_cte(CATEGORY_COLUMNS)},
 l AS ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, CAST({_q(c)} AS VARCHAR) AS value FROM panel" for c in CATEGORY_COLUMNS)})
 SELECT column_name, value, count(*) AS n FROM l WHERE value IS NOT NULL GROUP BY column_name, value
 """
@@ -52,7 +52,7 @@ SELECT column_name, value, count(*) AS n FROM l WHERE value IS NOT NULL GROUP BY
 
 def five_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, quartiles, mean, maximum and missing count of every numeric panel column."""
-    return prof.five_number(load_panel(spark, data_dir), NUMERIC_COLUMNS)
+    return prof.five_number(load_panel(spark, data_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def _long_sql(cols) -> str:
@@ -60,7 +60,7 @@ def _long_sql(cols) -> str:
 
 
 FIVE_NUMBER_SUMMARY_SQL = f"""
-WITH {PANEL_CTE}, l AS ({_long_sql(NUMERIC_COLUMNS)})
+WITH {panel_cte(NUMERIC_COLUMNS)}, l AS ({_long_sql(NUMERIC_COLUMNS)})
 SELECT column_name, min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, avg(v) AS mean,
        quantile_cont(v, 0.75) AS q3, max(v) AS max, count(*) FILTER (WHERE v IS NULL) AS n_missing
 FROM l GROUP BY column_name
@@ -69,11 +69,11 @@ FROM l GROUP BY column_name
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distinct values, mean, seven quantiles and the five lowest/highest distinct values per numeric column."""
-    return prof.describe(load_panel(spark, data_dir), NUMERIC_COLUMNS)
+    return prof.describe(load_panel(spark, data_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 DESCRIBE_COLUMNS_SQL = f"""
-WITH {PANEL_CTE}, l AS ({_long_sql(NUMERIC_COLUMNS)})
+WITH {panel_cte(NUMERIC_COLUMNS)}, l AS ({_long_sql(NUMERIC_COLUMNS)})
 SELECT column_name, count(v) AS n, count(*) FILTER (WHERE v IS NULL) AS missing, count(DISTINCT v) AS distinct,
        avg(v) AS mean,
        {', '.join(f"quantile_cont(v, {q}) AS p{int(round(q * 100)):02d}" for q in prof.DESCRIBE_PROBS)},
@@ -90,7 +90,7 @@ def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_growth_quantiles_approx(spark: SparkSession, data_dir: str, first: int = 2005, last: int = 2015) -> DataFrame:
     """Approximate percentiles of year-on-year sales growth per base year (no band, no sign adjustment)."""
-    panel = load_panel(spark, data_dir).where(F.col("sales").isNotNull())
+    panel = load_panel(spark, data_dir, ["sales"]).where(F.col("sales").isNotNull())
     pairs = consecutive_pairs(panel, ["sales"]).where(F.col("sales") != 0)
     g = pairs.where(F.col("year").between(first, last)).select(
         F.col("year").alias("base_year"), ((F.col("sales_next") - F.col("sales")) / F.col("sales")).alias("growth")
@@ -104,7 +104,7 @@ def standardise_columns(spark: SparkSession, data_dir: str, year: int = 2012) ->
     Column statistics are one small table (one row per column), joined back
     to the long rows as a broadcast: its size is bounded by the schema.
     """
-    rows = load_panel(spark, data_dir).where(F.col("year") == year)
+    rows = load_panel(spark, data_dir, DOUBLE_COLUMNS).where(F.col("year") == year)
     long = prof.to_long(rows, DOUBLE_COLUMNS, keep=["comp_id"])
     stats = long.groupBy("column_name").agg(F.avg("value").alias("_m"), F.stddev_samp("value").alias("_s"))
     joined = long.join(F.broadcast(stats), "column_name")
@@ -113,7 +113,7 @@ def standardise_columns(spark: SparkSession, data_dir: str, year: int = 2012) ->
 
 
 STANDARDISE_COLUMNS_SQL = f"""
-WITH {PANEL_CTE},
+WITH {panel_cte(DOUBLE_COLUMNS)},
 l AS ({' UNION ALL '.join(f"SELECT comp_id, '{c}' AS column_name, {_q(c)} AS v FROM panel WHERE year = 2012" for c in DOUBLE_COLUMNS)}),
 s AS (SELECT column_name, avg(v) AS m, stddev_samp(v) AS sd FROM l GROUP BY column_name)
 SELECT l.comp_id, l.column_name, CASE WHEN s.sd > 0 AND l.v IS NOT NULL THEN (l.v - s.m) / s.sd END AS z
@@ -123,12 +123,12 @@ FROM l JOIN s ON l.column_name = s.column_name
 
 def sample_with_split(spark: SparkSession, data_dir: str, seed: int = sp.SEED) -> DataFrame:
     """Study sample firms with ``split`` and ``fold`` (null on the holdout)."""
-    return sp.with_split_and_folds(growth_sample(load_panel(spark, data_dir)), seed=seed)
+    return sp.with_split_and_folds(growth_sample(load_panel(spark, data_dir, MEASURES)), seed=seed)
 
 
 def train_holdout_split(spark: SparkSession, data_dir: str, seed: int = sp.SEED) -> DataFrame:
     """Side of every study firm, 80 % train and 20 % holdout, fixed by comp_id and seed."""
-    return sp.with_split(growth_sample(load_panel(spark, data_dir)), seed=seed).select("comp_id", "split")
+    return sp.with_split(growth_sample(load_panel(spark, data_dir, MEASURES)), seed=seed).select("comp_id", "split")
 
 
 _SPLIT_SQL = """CASE WHEN CAST(('0x' || substr(md5('split:13505:' || CAST(comp_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 < 0.2
@@ -136,7 +136,7 @@ _SPLIT_SQL = """CASE WHEN CAST(('0x' || substr(md5('split:13505:' || CAST(comp_i
 _FOLD_SQL = """CAST(floor(CAST(('0x' || substr(md5('fold:13505:' || CAST(comp_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 * 5) + 1 AS INTEGER)"""
 
 TRAIN_HOLDOUT_SPLIT_SQL = f"""
-WITH {PANEL_CTE}, {CHANGE_CTE}, {SAMPLE_CTE}
+WITH {panel_cte(MEASURES)}, {CHANGE_CTE}, {SAMPLE_CTE}
 SELECT comp_id, {_SPLIT_SQL} AS split FROM sample
 """
 
@@ -148,7 +148,7 @@ def assign_folds(spark: SparkSession, data_dir: str, seed: int = sp.SEED) -> Dat
 
 
 ASSIGN_FOLDS_SQL = f"""
-WITH {PANEL_CTE}, {CHANGE_CTE}, {SAMPLE_CTE}
+WITH {panel_cte(MEASURES)}, {CHANGE_CTE}, {SAMPLE_CTE}
 SELECT comp_id, {_FOLD_SQL} AS fold FROM sample WHERE {_SPLIT_SQL} = 'train'
 """
 
@@ -168,7 +168,7 @@ def split_label_balance(spark: SparkSession, data_dir: str, seed: int = sp.SEED)
 
 
 SPLIT_LABEL_BALANCE_SQL = f"""
-WITH {PANEL_CTE}, {CHANGE_CTE}, {SAMPLE_CTE},
+WITH {panel_cte(MEASURES)}, {CHANGE_CTE}, {SAMPLE_CTE},
 s AS (SELECT fast_growth, {_SPLIT_SQL} AS split, {_FOLD_SQL} AS fold FROM sample),
 p AS (
   SELECT split AS part, fast_growth FROM s
@@ -176,11 +176,3 @@ p AS (
 )
 SELECT part, count(*) AS n, CAST(sum(fast_growth) AS BIGINT) AS n_fast, avg(CAST(fast_growth AS DOUBLE)) AS share_fast FROM p GROUP BY part
 """
-
-
-def exact_distincts(df: DataFrame) -> DataFrame:
-    """Exact distinct non-null values per column (NaN as null), for checking the sketch."""
-    clean = normalise_nan(df)
-    wide = clean.agg(*[F.countDistinct(F.col(c)).alias(c) for c in clean.columns])
-    items = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("bigint").alias("exact")) for c in clean.columns]
-    return wide.select(F.explode(F.array(*items)).alias("_e")).select("_e.*")

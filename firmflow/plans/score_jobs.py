@@ -224,11 +224,19 @@ def best_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.best_cost_threshold(load_scores(spark, data_dir), FP_COST, FN_COST)
 
 
-_PREV_CTE = f"""pv AS (SELECT {T}, avg(CAST(y AS DOUBLE)) AS prev FROM model_scores WHERE fold IS NOT NULL GROUP BY {T})"""
+def _prev_over(table: str) -> str:
+    return f"""pv AS (
+  SELECT {T}, avg(CAST(y AS DOUBLE)) AS prev, CAST(sum(y) AS HUGEINT) AS ones, CAST(sum(1 - y) AS HUGEINT) AS zeros
+  FROM {table} WHERE fold IS NOT NULL GROUP BY {T}
+)"""
+
+
+_PREV_CTE = _prev_over("model_scores")
 
+# Sensitivity + (1 - prev) / (5 prev) specificity over the common denominator, in whole numbers, so ties are exact.
 _BEST_COST_CTE = f"""bc AS (
   SELECT roc.*, (tp + fp + tn + fn) AS n,
-         sensitivity + ((1 - pv.prev) / (5.0 * pv.prev)) * specificity AS crit
+         5 * pv.ones * tp * (tn + fp) + pv.zeros * tn * (tp + fn) AS crit
   FROM roc JOIN pv ON {_on(T, 'roc', 'pv')}
   WHERE roc.fold IS NOT NULL AND tp + fn > 0 AND tn + fp > 0
   QUALIFY row_number() OVER (PARTITION BY roc.model, roc."lambda", roc.mtry, roc.min_node_size, roc.fold ORDER BY crit DESC, threshold ASC) = 1
@@ -248,7 +256,7 @@ def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 YOUDEN_THRESHOLD_SQL = f"""
 WITH {_ROC_CTE},
 b AS (
-  SELECT *, sensitivity + specificity AS crit FROM roc WHERE tp + fn > 0 AND tn + fp > 0
+  SELECT *, CAST(tp AS HUGEINT) * (tn + fp) + CAST(tn AS HUGEINT) * (tp + fn) AS crit FROM roc WHERE tp + fn > 0 AND tn + fp > 0
   QUALIFY row_number() OVER (PARTITION BY {G} ORDER BY crit DESC, threshold ASC) = 1
 )
 SELECT {G}, threshold, sensitivity, specificity, sensitivity + specificity - 1 AS youden FROM b
@@ -305,7 +313,7 @@ FROM cv JOIN pv ON {_on(T, 'cv', 'pv')}
 
 def best_tuning_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's tuning point of lowest cross-validated RMSE."""
-    return ev.best_tuning(ev.fold_summary(load_scores(spark, data_dir)))
+    return ev.best_tuning(ev.fold_rmse(load_scores(spark, data_dir)))
 
 
 BEST_TUNING_POINT_SQL = f"""
@@ -336,7 +344,7 @@ def _roc_over(table: str) -> str:
 
 MODEL_COMPARISON_SQL = f"""
 WITH {_CV_CTE}, {_BEST_ROWS_CTE}, {_roc_over('ms')},
-pv AS (SELECT {T}, avg(CAST(y AS DOUBLE)) AS prev FROM ms WHERE fold IS NOT NULL GROUP BY {T}),
+{_prev_over('ms')},
 {_BEST_COST_CTE}, {_BEST_FOLD_THRESHOLDS},
 hr AS (SELECT model, sqrt(avg((p - y) * (p - y))) AS holdout_rmse FROM ms WHERE fold IS NULL GROUP BY model),
 hk AS (
@@ -371,7 +379,7 @@ _HOLDOUT_COUNTS = """hc AS (
 
 HOLDOUT_LOSS_AT_CV_THRESHOLD_SQL = f"""
 WITH {_CV_CTE}, {_BEST_ROWS_CTE}, {_roc_over('ms')},
-pv AS (SELECT {T}, avg(CAST(y AS DOUBLE)) AS prev FROM ms WHERE fold IS NOT NULL GROUP BY {T}),
+{_prev_over('ms')},
 {_BEST_COST_CTE}, {_BEST_FOLD_THRESHOLDS}, {_HOLDOUT_COUNTS}
 SELECT model, threshold, tp, fp, tn, fn, CAST(n AS BIGINT) AS n, (1.0 * fp + 5.0 * fn) / n AS expected_loss FROM hc
 """
@@ -387,7 +395,7 @@ def operating_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OPERATING_POINT_SQL = f"""
 WITH {_CV_CTE}, {_BEST_ROWS_CTE}, {_roc_over('ms')},
-pv AS (SELECT {T}, avg(CAST(y AS DOUBLE)) AS prev FROM ms WHERE fold IS NOT NULL GROUP BY {T}),
+{_prev_over('ms')},
 {_BEST_COST_CTE}, {_BEST_FOLD_THRESHOLDS}, {_HOLDOUT_COUNTS},
 o AS (
   SELECT model, threshold, CASE WHEN tp + fn > 0 THEN CAST(tp AS DOUBLE) / (tp + fn) END AS sensitivity,

@@ -7,6 +7,8 @@ Tests run both and compare.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from firmflow.sources.firm_years import DOUBLE_COLUMNS, FIRM_YEARS_COLUMNS
 
 # Every column in table order, NaN in double columns as null.
@@ -15,15 +17,22 @@ CLEAN_COLUMNS = ", ".join(
     for c in FIRM_YEARS_COLUMNS
 )
 
-# Remaining ties go to the greatest row, column by column in table order (nulls lowest).
-_TIE_ORDER = ", ".join(f'"{c}" DESC NULLS LAST' for c in FIRM_YEARS_COLUMNS if c not in ("comp_id", "year", "filed_at", "sales"))
 
-# Current panel: latest filing per firm-year, ties to the greater sales (nulls lowest), NaN as null.
-PANEL_CTE = f"""panel AS (
+def panel_cte(columns: Iterable[str] = FIRM_YEARS_COLUMNS) -> str:
+    """Current panel: latest filing per firm-year, ties to the greater sales (nulls lowest), NaN as null.
+
+    Remaining ties go to the greatest row, column by column in table order, over the ``columns`` a job reads.
+    """
+    ranked = ["filed_at", "sales", *[c for c in FIRM_YEARS_COLUMNS if c in set(columns) - {"comp_id", "year", "filed_at", "sales"}]]
+    order = ", ".join(f'"{c}" DESC NULLS LAST' for c in ranked)
+    return f"""panel AS (
   SELECT * FROM (SELECT {CLEAN_COLUMNS} FROM firm_years)
-  QUALIFY row_number() OVER (PARTITION BY comp_id, year ORDER BY filed_at DESC, sales DESC NULLS LAST, {_TIE_ORDER}) = 1
+  QUALIFY row_number() OVER (PARTITION BY comp_id, year ORDER BY {order}) = 1
 )"""
 
+
+PANEL_CTE = panel_cte()
+
 # Firms with 2012 and 2013 rows holding all three measures; sales sign-adjusted; growth per measure.
 CHANGE_CTE = """r AS (
   SELECT comp_id, year, CASE WHEN sales < 0 THEN 1.0 ELSE sales END AS sales, profit_loss_year, inc_bef_tax

@@ -37,8 +37,3 @@ def read_written(spark: SparkSession, path: str, like: DataFrame, fmt: str = "pa
     """Read a table written by :func:`write_table` with the schema and column order of ``like``."""
     back = spark.read.schema(like.schema).format(fmt).load(path)
     return back.select(*like.columns)
-
-
-def table_location(df: DataFrame) -> list[str]:
-    """Files behind a table read from storage (empty for computed frames)."""
-    return list(df.inputFiles())

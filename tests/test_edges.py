@@ -6,6 +6,8 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -20,6 +22,8 @@ from firmflow.operators import profile as prof
 from firmflow.operators import split as sp
 from firmflow.operators import glm
 from firmflow.operators import models as md
+from firmflow.operators.ranks import count_values, quantile, running_totals
+from firmflow.plans import panel_jobs
 
 
 def test_if_known_keeps_unknown_conditions_null(spark):
@@ -174,10 +178,10 @@ def test_roc_points_match_naive_counts_and_trapezoid(spark):
             assert math.isclose(area, aucs[k], rel_tol=1e-9)
 
 
-def test_ladder_is_independent_of_bucket_count(spark):
+def test_ladder_is_independent_of_slice_count(spark):
     df = spark.createDataFrame(_scores(3), SCHEMA)
-    a = sorted(tuple(r) for r in ev.score_ladder(df, buckets=1).collect())
-    b = sorted(tuple(r) for r in ev.score_ladder(df, buckets=4096).collect())
+    a = sorted(tuple(r) for r in ev.score_ladder(df, slices=1).collect())
+    b = sorted(tuple(r) for r in ev.score_ladder(df, slices=37).collect())
     assert [tuple(str(x) for x in r) for r in a] == [tuple(str(x) for x in r) for r in b]
 
 
@@ -292,3 +296,41 @@ def test_frequencies_skip_nulls(spark, rows):
     df = spark.createDataFrame(rows, "a int, b string")
     got = {(r.column_name, r.value): r.n for r in prof.frequencies(df, ["a", "b"]).collect()}
     assert got == {("a", "1"): 1, ("a", "2"): 1, ("a", "3"): 1, ("b", "x"): 1, ("b", "y"): 1}
+
+
+def test_thresholds_of_exactly_tied_cuts(spark):
+    """2/3 + 3/6 = 1/3 + 5/6, but the first sum is smaller in doubles."""
+    ordered = [1, 0, 0, 0, 1, 0, 0, 1, 0]
+    rows = [("M", None, None, None, 1, y, (i + 1) / 64) for i, y in enumerate(ordered)]
+    (r,) = ev.youden_threshold(spark.createDataFrame(rows, SCHEMA)).collect()
+    n_pos, n_neg = sum(ordered), len(ordered) - sum(ordered)
+
+    def gain(cut):
+        return Fraction(sum(ordered[cut:]), n_pos) + Fraction(ordered[:cut].count(0), n_neg)
+
+    best = max(gain(c) for c in range(len(ordered) + 1))
+    first = min(c for c in range(len(ordered) + 1) if gain(c) == best)
+    assert r.threshold == (-math.inf if first == 0 else (first / 64 + (first + 1) / 64) / 2)
+
+
+def test_crowded_scores_keep_their_ranks(spark):
+    """All scores below 0.001, spread over many slices."""
+    rows = [("M", None, None, None, 1, i % 3 == 0, i / 1e6) for i in range(1, 400)]
+    df = spark.createDataFrame([(*r[:5], int(r[5]), r[6]) for r in rows], SCHEMA)
+    lad = ev.score_ladder(df, slices=16).orderBy("p").collect()
+    assert [r.pos_ge + r.neg_ge for r in lad] == list(range(399, 0, -1))
+    assert [r.prev_p for r in lad] == [None, *[r.p for r in lad[:-1]]]
+
+
+def test_quantiles_from_running_totals(spark):
+    values = [5.0, 1.0, 1.0, 9.0, 2.0, 2.0, 2.0, 7.0, None]
+    df = spark.createDataFrame([(g, v) for g in ("a", None) for v in values] + [("empty", None)], "g string, v double")
+    counted = count_values(df, ["g"], "v", {"n": F.count(F.lit(1))}, slices=5)
+    got = running_totals(counted, ["g"], ["n"]).groupBy("g").agg(*[quantile(q).alias(f"q{int(q * 100)}") for q in (0, 0.3, 0.5, 1)])
+    assert {r.g: tuple(round(x, 9) for x in r[1:]) for r in got.collect()} == {g: (1.0, 2.0, 2.0, 9.0) for g in ("a", None)}
+
+
+def test_panel_jobs_read_only_their_columns(spark, tiny_dir):
+    plan = panel_jobs.lag_log_growth(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    (schema,) = set(re.findall(r"ReadSchema: struct<([^>]*)>", plan))
+    assert {c.split(":")[0] for c in schema.split(",")} == {"comp_id", "year", "filed_at", "sales"}

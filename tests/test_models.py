@@ -74,13 +74,19 @@ def test_shared_pass_fits_equal_separate_fits(spark):
             assert all(math.isclose(ca[c], cb[c], abs_tol=1e-7) for c in ca)
 
 
-def test_tree_reduction_gives_the_same_statistics(spark, monkeypatch):
-    df = _folded(spark).where(F.col("x2").isNotNull()).repartition(12)
-    direct = glm.weighted_stats(df, ["x1", "x2"], "y", [0.0, 0.0], [1.0, 1.0], 0.2, [0.1, -0.1])
-    monkeypatch.setattr(glm, "TREE_REDUCE_ABOVE", 2)
-    tree = glm.weighted_stats(df, ["x1", "x2"], "y", [0.0, 0.0], [1.0, 1.0], 0.2, [0.1, -0.1])
-    assert direct["n"] == tree["n"] == df.count()
-    assert np.allclose(direct["swxx"], tree["swxx"]) and math.isclose(direct["ll"], tree["ll"], rel_tol=1e-12)
+def test_statistics_do_not_depend_on_partitions(spark):
+    df = _folded(spark).where(F.col("x2").isNotNull())
+    one, many = [glm.weighted_stats(df.repartition(n), ["x1", "x2"], "y", [0.0, 0.0], [1.0, 1.0], 0.2, [0.1, -0.1]) for n in (1, 12)]
+    assert one["n"] == many["n"] == df.count()
+    assert np.allclose(one["swxx"], many["swxx"]) and math.isclose(one["ll"], many["ll"], rel_tol=1e-12)
+
+
+def test_constant_terms_have_no_coefficient(spark):
+    df = _folded(spark).withColumn("tenth", F.lit(0.1))
+    fit = md.fit_logit(df, "y", ["x1", "tenth"])
+    alone = md.fit_logit(df, "y", ["x1"])
+    assert fit["coef"]["tenth"] is None
+    assert math.isclose(fit["intercept"], alone["intercept"], abs_tol=1e-9)
 
 
 def test_linear_scores_match_numpy(spark):
