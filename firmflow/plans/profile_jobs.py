@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from firmflow.operators import profile as prof
 from firmflow.operators import split as sp
 from firmflow.operators.growth import MEASURES, growth_sample
-from firmflow.operators.panel import normalise_nan
 from firmflow.plans.panel_jobs import consecutive_pairs, load_panel
 from firmflow.plans.sql_parts import CHANGE_CTE, SAMPLE_CTE, panel_cte
 from firmflow.sources.firm_years import DOUBLE_COLUMNS, FIRM_YEARS_COLUMNS, NUMERIC_COLUMNS, load_firm_years
