@@ -3,11 +3,12 @@
 A text is read as its lower-cased words, each closed by a blank, and one end
 sign. The tree holds contexts of up to ``DEPTH`` bytes. A context is retained
 if its next-byte distribution diverges from that of its suffix by a clear
-gain in log-likelihood over the whole training corpus; the ``MOST_CONTEXTS``
-with the largest gain are kept, which bounds the model that executors get.
-Distributions are smoothed with those of the next shorter context (Witten and
-Bell), down to all 256 bytes. For scoring, the tree becomes an automaton whose
-state is the longest retained suffix, so each byte costs one table lookup.
+gain in log-likelihood over the whole training corpus, so the tree grows with
+the corpus. Distributions are smoothed with those of the next shorter context
+(Witten and Bell), down to all 256 bytes. Only the bytes that were seen after a
+context are stored with it; any other byte takes its probability from the next
+shorter retained context, times a weight. Each distinct run of ``DEPTH`` + 1
+bytes in a block of texts is looked up once.
 
 All n-gram and word counts are taken over the whole corpus: summed within
 tasks first, then by a shuffle.
@@ -28,13 +29,11 @@ from firmflow.llm.tables import settled
 from firmflow.llm.words import U64, Block, blocks
 
 DEPTH = 5
-MOST_CONTEXTS = 16_000
 LEAST_GAIN = 6.0
 #: The most frequent words are looked up on the executors, all others by a join.
 COMMON_WORDS = 300_000
 #: Weight of a word's own frequency against its probability byte by byte.
 WHOLE_WORDS = 0.5
-SEGMENT = 256
 END = 10
 
 
@@ -80,9 +79,8 @@ def _count(what) -> object:
     return run
 
 
-def _ngrams(block: Block) -> np.ndarray:
+def _ngrams(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Each byte with the ``DEPTH`` bytes before it (0 before the start), the newest lowest."""
-    stream, starts = byte_stream(block)
     place = np.arange(len(stream)) - np.repeat(starts[:-1], np.diff(starts))
     out = stream.astype(U64)
     for k in range(1, DEPTH + 1):
@@ -90,63 +88,72 @@ def _ngrams(block: Block) -> np.ndarray:
     return out
 
 
+def _newest_first(keys: np.ndarray) -> np.ndarray:
+    """The bytes of ``keys`` in reverse, so that a shorter context is a prefix and sorted keys stay sorted when cut."""
+    return keys.astype(U64).byteswap()
+
+
+def _first_bytes(keys: np.ndarray, n: int) -> np.ndarray:
+    return keys & U64(((1 << 8 * n) - 1) << 8 * (8 - n))
+
+
+def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``keys`` stand in the sorted, non-empty ``known``, and whether they do."""
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return at, known[at] == keys
+
+
 @dataclass
-class SuffixTree:
-    """Automaton: next state and log10 probability by state and byte code; ``code`` maps bytes to columns, the last is padding."""
+class Level:
+    """Retained contexts of one length with the log10 weight of bytes not seen after them, and the seen bytes with their log10 probability."""
 
-    step: np.ndarray
+    contexts: np.ndarray
+    unseen: np.ndarray
+    runs: np.ndarray
     logp: np.ndarray
-    code: np.ndarray
+
+
+@dataclass
+class SuffixTree:
+    """One ``Level`` per context length, from 0. Keys are bytes, newest first."""
+
+    levels: list[Level]
+
+    def log_chances(self, keys: np.ndarray) -> np.ndarray:
+        """log10 probability of the first byte of each key after the others, by the longest retained context."""
+        out, left = np.zeros(len(keys)), np.arange(len(keys))
+        for depth, level in reversed(list(enumerate(self.levels))):
+            if not len(level.contexts):
+                continue
+            at, held = _find(level.contexts, _first_bytes(keys[left] << U64(8), depth))
+            inside = np.flatnonzero(held)
+            run, seen = _find(level.runs, _first_bytes(keys[left[inside]], depth + 1))
+            out[left[inside]] += np.where(seen, level.logp[run], level.unseen[at[inside]])
+            left = np.delete(left, inside[seen])
+        out[left] -= np.log10(256)
+        return out
 
 
 def build_tree(counts: pd.DataFrame) -> SuffixTree:
-    """Automaton from the retained contexts' rows ``depth``, ``context``, ``symbol``, ``n`` (the empty context included)."""
-    seen = np.unique(counts["symbol"].to_numpy(np.int64)) if len(counts) else np.zeros(0, np.int64)
-    code = np.full(256, len(seen), np.int64)
-    code[seen] = np.arange(len(seen))
-    width, unseen = len(seen) + 2, max(1, 256 - len(seen))
-    rows = {int(c).to_bytes(d, "big") if d else b"": (code[g["symbol"].to_numpy()], g["n"].to_numpy(float)) for (d, c), g in counts.groupby(["depth", "context"])}
-    names = sorted({name[:k] for name in rows for k in range(len(name) + 1)} | {b""}, key=lambda s: (len(s), s))
-    state = {name: i for i, name in enumerate(names)}
-    step, chance = np.zeros((len(names), width), np.int32), np.zeros((len(names), width))
-    chance[0, :-1] = 1 / 256
-    chance[0, width - 2] = unseen / 256
-    for i, name in enumerate(names):
-        suffix = next((state[name[k:]] for k in range(1, len(name) + 1) if name[k:] in state), 0)
-        if name:
-            step[i], chance[i] = step[suffix], chance[suffix]
-            step[state[name[:-1]], code[name[-1]]] = i
-        if name in rows:
-            symbols, n = rows[name]
-            chance[i] *= len(n)
-            chance[i][symbols] += n
-            chance[i] /= n.sum() + len(n)
-    for i, name in enumerate(names):  # shorter names first: their own steps are complete by now
-        suffix = next((state[name[k:]] for k in range(1, len(name) + 1) if name[k:] in state), 0)
-        if name:
-            own = step[i] * (np.array([len(names[s]) for s in step[i]]) == len(name) + 1)
-            step[i] = np.where(own > 0, own, step[suffix])
-    chance[:, width - 2] /= unseen
-    chance[:, -1] = 1
-    return SuffixTree(step, np.log10(chance).astype(np.float32), code)
+    """Tree from the retained contexts' rows ``depth``, ``context``, ``symbol``, ``n`` (the empty context included)."""
+    tree = SuffixTree([])
+    depths = counts["depth"].to_numpy(np.int64)
+    for depth in range(int(depths.max(initial=-1)) + 1):
+        rows = counts[depths == depth]
+        runs = _newest_first(rows["context"].to_numpy(np.int64) << 8 | rows["symbol"].to_numpy(np.int64))
+        order = np.argsort(runs)
+        runs, n = runs[order], rows["n"].to_numpy(float)[order]
+        contexts, of = np.unique(runs << U64(8), return_inverse=True)
+        kinds, total = np.bincount(of, minlength=len(contexts)), np.bincount(of, n, len(contexts))
+        chance = (n + kinds[of] * 10.0 ** tree.log_chances(runs)) / (total + kinds)[of]
+        tree.levels.append(Level(contexts, np.log10(kinds / (total + kinds)), runs, np.log10(chance)))
+    return tree
 
 
 def byte_scores(tree: SuffixTree, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte after those before it in its row. Rows are cut into segments that run side by side, each warmed up on the bytes before it."""
-    pieces = -(-np.diff(starts) // SEGMENT)
-    row = np.repeat(np.arange(len(pieces)), pieces)
-    begin = starts[row] + (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * SEGMENT
-    stop = np.minimum(begin + SEGMENT, starts[row + 1])
-    codes, pad = tree.code[stream], tree.logp.shape[1] - 1
-    state, out = np.zeros(len(row), np.int64), np.zeros(len(stream) + 1)
-    for k in range(-DEPTH, SEGMENT):
-        at = begin + k
-        inside = (at >= starts[row]) & (at < stop)
-        symbol = np.where(inside, codes[np.clip(at, 0, len(codes) - 1)], pad)
-        if k >= 0:
-            out[np.where(inside, at, len(stream))] = tree.logp[state, symbol]
-        state = np.where(inside, tree.step[state, symbol], state)
-    return out[:-1]
+    """log10 probability of each byte after those before it in its row."""
+    keys, where = np.unique(_newest_first(_ngrams(stream, starts)), return_inverse=True)
+    return tree.log_chances(keys)[where]
 
 
 def text_scores(tree: SuffixTree, block: Block, shares: np.ndarray) -> np.ndarray:
@@ -187,7 +194,7 @@ def _score(tree, common, total: int):
 
 def fit_suffix_tree(texts: DataFrame) -> SuffixTree:
     """Count all byte n-grams of the column ``text`` and retain the contexts that tell most."""
-    counts = settled(texts.mapInArrow(_count(_ngrams), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "byte_ngrams")
+    counts = settled(texts.mapInArrow(_count(lambda block: _ngrams(*byte_stream(block))), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "byte_ngrams")
     depths = counts.withColumn("depth", F.explode(F.array(*map(F.lit, range(DEPTH + 1)))))
     context = F.expr("shiftright(key, 8) & (shiftleft(1L, 8 * depth) - 1)")
     started = F.expr("depth = 0 or (shiftright(key, 8 * depth) & 255) > 0")
@@ -199,8 +206,8 @@ def fit_suffix_tree(texts: DataFrame) -> SuffixTree:
     suffix = F.expr("context & (shiftleft(1L, 8 * (depth - 1)) - 1)")
     gains = shares.where("depth > 0").withColumn("suffix", suffix).join(parent, ["depth", "suffix", "symbol"]).groupBy("depth", "context")
     best = gains.agg(F.sum(F.col("n") * F.log(F.col("share") / F.col("expected"))).alias("gain")).where(F.col("gain") > LEAST_GAIN)
-    kept = best.orderBy(F.desc("gain"), "depth", "context").limit(MOST_CONTEXTS).select("depth", "context")
-    return build_tree(rows.join(F.broadcast(kept), ["depth", "context"]).unionByName(rows.where("depth = 0").select("depth", "context", "symbol", "n")).toPandas())
+    kept = rows.join(best.select("depth", "context"), ["depth", "context"]).unionByName(rows.where("depth = 0").select("depth", "context", "symbol", "n"))
+    return build_tree(kept.toArrow().to_pandas())
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,32 +4,49 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from firmflow.llm.suffix_tree import build_tree, score_texts, byte_scores
+from firmflow.llm.suffix_tree import DEPTH, LEAST_GAIN, build_tree, byte_scores, fit_suffix_tree, score_texts
 
 
-def test_automaton_uses_the_longest_suffix():
+def test_longest_suffix_decides():
     rows = [(0, b"", b"ab "), (1, b"a", b"b"), (2, b"ba", b"a"), (3, b"aba", b" "), (2, b"aa", b"b ")]
     counts = pd.DataFrame([(d, int.from_bytes(c, "big"), s, 10) for d, c, after in rows for s in after], columns=["depth", "context", "symbol", "n"])
-    tree = build_tree(counts)
-    assert np.allclose((10.0 ** tree.logp[:, :3]).sum(1) + 253 * 10.0 ** tree.logp[:, 3], 1, atol=1e-5)
-    rng, known = random.Random(1), {c for _, c, _ in rows}
-    row_of = {}
-    for text in [bytes(rng.choice(b"ab z") for _ in range(700)) for _ in range(5)]:
-        total = 0.0
+    tree, after_of = build_tree(counts), {c: after for _, c, after in rows}
+
+    def chance(context, symbol):
+        """Smoothed with the next shorter retained context, down to 256 equal bytes."""
+        while context not in after_of:
+            context = context[1:]
+        after = after_of[context]
+        shorter = chance(context[1:], symbol) if context else 1 / 256
+        return (10 * (symbol in after) + len(after) * shorter) / (11 * len(after))
+
+    rng = random.Random(1)
+    assert all(sum(chance(c, s) for s in range(256)) == pytest.approx(1) for c in after_of)
+    texts = [bytes(rng.choice(b"ab z") for _ in range(700)) for _ in range(5)]
+    want = [math.log10(chance(text[max(0, i - 3) : i], s)) for text in texts for i, s in enumerate(text)]
+    got = byte_scores(tree, np.frombuffer(b"".join(texts), np.uint8), np.arange(6) * 700)
+    assert np.allclose(got, want, rtol=1e-9)
+
+
+def test_every_telling_context_is_retained(spark):
+    rng = random.Random(3)
+    words = sorted({"".join(rng.choice("abcdefghijklmnopqrst") for _ in range(7)) for _ in range(6000)})
+    after = defaultdict(Counter)
+    for text in (f"{w} \n".encode() for w in words):
         for i, s in enumerate(text):
-            context = next(text[i - k : i] for k in range(min(i, 3), -1, -1) if text[i - k : i] in known)
-            state = 0
-            for b in context:
-                state = tree.step[state, tree.code[b]]
-            total += tree.logp[row_of.setdefault(context, state), tree.code[s]]
-        got = byte_scores(tree, np.frombuffer(text, np.uint8), np.array([0, len(text)]))
-        assert got.sum() == pytest.approx(total, rel=1e-5)
+            for d in range(min(i, DEPTH) + 1):
+                after[text[i - d : i]][s] += 9
+    share = {c: {s: n / a.total() for s, n in a.items()} for c, a in after.items()}
+    telling = Counter(len(c) for c, a in after.items() if c and sum(n * math.log(share[c][s] / share[c[1:]][s]) for s, n in a.items()) > LEAST_GAIN)
+    assert telling.total() > 20_000
+    tree = fit_suffix_tree(spark.createDataFrame([(w,) for w in words], "text string").crossJoin(spark.range(9)).select("text"))
+    assert [len(level.contexts) for level in tree.levels] == [1, *(telling[d] for d in range(1, DEPTH + 1))]
 
 
 def test_scores(spark):
