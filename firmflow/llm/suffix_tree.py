@@ -156,15 +156,14 @@ def byte_scores(tree: SuffixTree, stream: np.ndarray, starts: np.ndarray) -> np.
     return tree.log_chances(keys)[where]
 
 
-def text_scores(tree: SuffixTree, block: Block, shares: np.ndarray) -> np.ndarray:
-    """log10 probability of each row; ``shares`` are the words' own frequencies (0 for rare words)."""
+def word_scores(tree: SuffixTree, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probability of each word, spelled byte by byte, and of the end of each row."""
     stream, starts = byte_stream(block)
     scores = byte_scores(tree, stream, starts)
-    row, n = block.row_of_word(), len(block.first) - 1
-    ends = np.cumsum(block.ends - block.starts + 1) + row
+    sizes = block.ends - block.starts + 1
+    ends = np.cumsum(sizes) + block.row_of_word()
     sums = np.append(0, np.cumsum(scores))
-    spelled = sums[ends] - sums[ends - (block.ends - block.starts + 1)]
-    return np.bincount(row, np.log10(WHOLE_WORDS * shares + (1 - WHOLE_WORDS) * 10.0**spelled + 1e-300), n) + scores[starts[1:] - 1]
+    return sums[ends] - sums[ends - sizes], scores[starts[1:] - 1]
 
 
 def _score(tree, common, total: int):
@@ -176,6 +175,8 @@ def _score(tree, common, total: int):
                 at = np.minimum(np.searchsorted(words, tokens), max(0, len(words) - 1))
                 hit = words[at] == tokens if len(words) else np.zeros(len(tokens), bool)
                 shares = np.where(hit, (10.0 ** logs[at] - 1) / max(1, total), 0) if len(words) else np.zeros(len(tokens))
+                spelled, end = word_scores(tree.value, block)
+                chances = np.log10(WHOLE_WORDS * shares + (1 - WHOLE_WORDS) * 10.0**spelled + 1e-300)
                 rare = np.append(0, np.cumsum(np.bincount(row[~hit], minlength=n))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -183,10 +184,11 @@ def _score(tree, common, total: int):
                         pa.array(block.counts() + 1),
                         pa.array(np.bincount(row[hit], minlength=n)),
                         pa.array(np.bincount(row[hit], logs[at[hit]], n).astype(float)),
-                        pa.array(text_scores(tree.value, block, shares).astype(float)),
+                        pa.array(np.bincount(row, chances, n) + end),
                         pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[~hit].view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(rare), pa.array(spelled[~hit])),
                     ],
-                    names=["id", "n_tokens", "known", "logs", "score", "rare"],
+                    names=["id", "n_tokens", "known", "logs", "score", "rare", "spelled"],
                 )
 
     return run
@@ -229,12 +231,16 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     order = np.argsort(keys)
     common = spark.sparkContext.broadcast((keys[order], np.log10(top["n"].to_numpy(float)[order] + 1)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    shape = f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, known long, logs double, score double, rare array<long>"
+    shape = f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, known long, logs double, score double, rare array<long>, spelled array<double>"
     scored = settled(texts.mapInArrow(_score(tree, common, size.n), shape), "scored_texts").withColumn("row", F.xxhash64("id", "n_tokens", "score", "logs"))
-    rare = scored.where("size(rare) > 0").dropDuplicates(["row"]).select("row", F.explode("rare").alias("key")).join(counts, "key")
-    rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+    rare = scored.where("size(rare) > 0").dropDuplicates(["row"]).select("row", F.inline(F.arrays_zip(F.col("rare").alias("key"), "spelled"))).join(counts, "key")
+    # Up to here these words were scored as if they had no frequency of their own.
+    alone = (1 - WHOLE_WORDS) * F.pow(F.lit(10.0), "spelled") + 1e-300
+    gain = F.log10(alone + WHOLE_WORDS * F.col("n") / max(1, size.n)) - F.log10(alone)
+    rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"), F.sum(gain).alias("more_score"))
     known = F.col("known") + F.coalesce("more", F.lit(0)) + int(ends > 0)
     base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
+    score = F.col("score") + F.coalesce("more_score", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
+        F.col("id").alias(id_col), "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), score.alias("score")
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from firmflow.llm import suffix_tree
 from firmflow.llm.suffix_tree import DEPTH, LEAST_GAIN, build_tree, byte_scores, fit_suffix_tree, score_texts
 
 
@@ -68,3 +69,15 @@ def test_scores(spark):
     single = lambda t: sum(math.log10(letters[b] / letters.total()) for w in words(t) for b in f"{w} ".encode())
     assert sum(r.score for r in held_out) > 0.6 * sum(single(t) for i, t, _ in rows if i and 200 <= i < 300)
     assert score_texts(docs, docs.limit(0)).where("score >= 0").count() == 0 and score_texts(docs.limit(0), docs).count() == 0
+
+
+def test_words_outside_the_lookup_score_alike(spark, monkeypatch):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdef") for _ in range(rng.choice([2, 5, 9]))) for _ in range(80)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=rng.choice([0, 4, 60])))) for i in range(60)], "doc_id long, text string")
+    scores = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in score_texts(docs, docs.where("doc_id < 20")).collect()}
+    want = scores()
+    for size in (0, 7):
+        monkeypatch.setattr(suffix_tree, "COMMON_WORDS", size)
+        got = scores()
+        assert all(got[i] == pytest.approx(want[i], rel=1e-9) for i in want) and len(got) == len(want)
