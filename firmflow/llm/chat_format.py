@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 
 from firmflow.llm.tables import settled
 
-#: SQL test of a JSON value, given as ``e.value``, per declared type. Undeclared types accept anything.
-TYPES = {"integer": "e.value rlike '^-?[0-9]+$'", "number": "try_cast(e.value as double) is not null", "boolean": "e.value in ('true', 'false')"}
+_KIND = "schema_of_variant(e.value)"
+_NUMBER = f"{_KIND} rlike '^(BIGINT|DECIMAL|DOUBLE)'"
+#: SQL test of a JSON value, the variant ``e.value``, per declared type. A number without a fraction is an integer, also as 2.0. Other types accept anything.
+TYPES = {
+    "string": f"{_KIND} = 'STRING'",
+    "integer": f"case when {_NUMBER} then {_KIND} rlike '^BIGINT|,0[)]$' or {_KIND} = 'DOUBLE' and try_cast(e.value as double) % 1 = 0 end",
+    "number": _NUMBER,
+    "boolean": f"{_KIND} = 'BOOLEAN'",
+    "array": f"{_KIND} like 'ARRAY<%'",
+    "object": f"{_KIND} like 'OBJECT<%'",
+    "null": f"{_KIND} = 'VOID'",
+}
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
@@ -39,9 +49,9 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
 
 def _problem(arguments: Column) -> Column:
-    """What is wrong with parsed ``arguments`` under the columns ``parameters`` and ``required``, or null."""
+    """What is wrong with ``arguments``, the map ``fields`` of variants, under the columns ``parameters`` and ``required``, or null."""
     tests = " ".join(f"when parameters[e.key] = '{kind}' then not coalesce({test}, false)" for kind, test in TYPES.items())
-    wrong = F.expr(f"exists(map_entries(parsed), e -> case {tests} else false end)")
+    wrong = F.expr(f"exists(map_entries(fields), e -> case {tests} else false end)")
     return (
         F.when(F.col("parameters").isNull(), "unknown tool")
         .when(arguments.isNull(), "not an object")
@@ -59,14 +69,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     of several results the first by turn counts. ``tools``: ``tool``,
     ``parameters`` (map of name to JSON type), ``required`` (names). Tools are
     expected once each. Calls without a result, with a null id, or with broken
-    arguments stay, with ``answered`` false or a ``problem``. The JSON has sorted
-    keys and no optional white space; null fields are left out.
+    arguments stay, with ``answered`` false or a ``problem``. An object that names
+    a key twice is broken. The JSON keeps the types of all values and has sorted
+    keys, also in nested objects, and no optional white space; a missing id, tool,
+    result or arguments object is left out.
     """
     first = results.where("call is not null").groupBy("conv", "call").agg(F.min(F.struct("turn", "content")).alias("result"))
     linked = calls.select("conv", "turn", "call", "tool", "arguments", "needs").join(first, ["conv", "call"], "left")
     linked = linked.join(call_levels(calls), ["conv", "call"], "left").join(tools.select("tool", "parameters", "required"), "tool", "left")
-    parsed = F.from_json("arguments", "map<string,string>")
-    ready = linked.withColumn("parsed", F.when(F.trim("arguments").startswith("{"), parsed))
-    ordered = F.map_from_entries(F.array_sort(F.map_entries("parsed")))
-    line = F.to_json(F.struct(ordered.alias("arguments"), F.col("call").alias("id"), F.col("tool").alias("name"), F.col("result.content").alias("result")))
-    return ready.select("conv", "level", "turn", "call", "tool", F.col("result").isNotNull().alias("answered"), _problem(F.col("parsed")).alias("problem"), line.alias("json"))
+    parsed = linked.withColumn("parsed", F.try_parse_json("arguments"))
+    ready = parsed.withColumn("fields", F.expr("try_cast(parsed as map<string,variant>)"))
+    whole = F.when(F.col("fields").isNotNull(), F.col("parsed"))
+    line = F.to_json(F.struct(whole.alias("arguments"), F.col("call").alias("id"), F.col("tool").alias("name"), F.col("result.content").alias("result")))
+    return ready.select("conv", "level", "turn", "call", "tool", F.col("result").isNotNull().alias("answered"), _problem(F.col("fields")).alias("problem"), line.alias("json"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from firmflow.llm.chat_format import link_tool_calls
 
 CALLS = "conv long, turn long, call string, tool string, arguments string, needs string"
@@ -26,9 +28,37 @@ def test_links_orders_and_checks(spark):
     got = {(r.conv, r.turn): r for r in out.collect()}
     assert len(got) == len(calls)
     assert all(got[1, t].level == t and got[1, t].answered == (t % 2 == 0) and got[1, t].problem is None for t in range(40))
-    assert got[1, 0].json == '{"arguments":{"query":"é \\"x\\"","top":"0"},"id":"c0","name":"find","result":"r0"}'
+    assert got[1, 0].json == '{"arguments":{"query":"é \\"x\\"","top":0},"id":"c0","name":"find","result":"r0"}'
     assert [got[2, t].level for t in range(6)] == [None, None, 0, 0, None, None]
     assert [got[2, t].problem for t in range(6)] == [None, "wrong type", "missing argument", "unknown argument", "unknown tool", "not an object"]
     assert got[None, 6].problem == "unknown tool" and not got[None, 6].answered
     empty = spark.createDataFrame([], CALLS)
     assert link_tool_calls(empty, spark.createDataFrame([], "conv long, call string, turn long, content string"), tools).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("kind", "good", "bad"),
+    [
+        ("string", ['"3"', '""'], ["3", "null", "true", '["a"]']),
+        ("integer", ["3", "-12345678901234567890", "2.0", "1e2"], ['"3"', "2.5", "1.5e0", "true", "null"]),
+        ("number", ["3", "2.5", "1e-7"], ['"2.5"', "false", "[1]"]),
+        ("boolean", ["true", "false"], ['"true"', "0"]),
+        ("array", ["[]", '[1, "a", null]'], ["{}", '"[]"']),
+        ("object", ["{}", '{"a": [1]}'], ["[]", '"{}"', "null"]),
+    ],
+)
+def test_values_keep_and_show_their_type(spark, kind, good, bad):
+    calls = [(1, t, f"c{t}", "find", f'{{"x": {value}}}', None) for t, value in enumerate(good + bad)]
+    tools = spark.createDataFrame([("find", {"x": kind}, ["x"])], "tool string, parameters map<string,string>, required array<string>")
+    out = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([], "conv long, call string, turn long, content string"), tools)
+    got = {r.turn: r for r in out.collect()}
+    assert [got[t].problem for t in range(len(calls))] == [None] * len(good) + ["wrong type"] * len(bad)
+    for t, value in enumerate(good + bad):
+        assert json.loads(got[t].json)["arguments"] == {"x": json.loads(value)}
+
+
+def test_nested_keys_are_sorted(spark):
+    calls = spark.createDataFrame([(1, 0, "c", "find", '{"b": {"z": 1, "y": [true, "1"]}, "a": null}', None)], CALLS)
+    tools = spark.createDataFrame([], "tool string, parameters map<string,string>, required array<string>")
+    (row,) = link_tool_calls(calls, spark.createDataFrame([], "conv long, call string, turn long, content string"), tools).collect()
+    assert row.json == '{"arguments":{"a":null,"b":{"y":[true,"1"],"z":1}},"id":"c","name":"find"}'
