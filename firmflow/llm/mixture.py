@@ -100,20 +100,29 @@ def deal_blocks(quotas: DataFrame, levels: int = LEVELS, seed: int = 0) -> DataF
     return nodes.select(F.col("node").alias("shard"), F.inline("own")).select("number", "shard", F.col("q").cast("long").alias("dealt"))
 
 
+def _told_apart(id_col: str, text_col: str) -> Column:
+    """A hash of the text for rows without an id, else null, which hashes skip."""
+    return F.when(F.col(id_col).isNull(), F.xxhash64(text_col))
+
+
 def plan_mixture(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[int] = WEIGHTS,
-    share: float = SHARE, repeats: int = REPEATS, levels: int = LEVELS, seed: int = 0,
+    share: float = SHARE, repeats: int = REPEATS, levels: int = LEVELS, seed: int = 0, keep: Sequence[str] = (),
 ) -> DataFrame:
     """What the mix takes of every row: ``size``, ``source_size``, ``target``, ``taken`` (words) and ``draws`` (shard and words of each).
 
     A null source is a source of its own, listed last. Rows without words are
     never drawn. A document is drawn at most ``repeats`` times; at most one per
-    source is taken in part. Null and repeated ids are planned row by row.
+    source is taken in part. Null and repeated ids are planned row by row; rows
+    without an id are told apart by their text. ``keep`` names columns of ``docs``
+    to hand on.
     """
-    sizes = settled(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size")), "sizes")
+    told = _told_apart(id_col, text_col).alias("told")
+    sizes = docs.select(F.col(id_col).alias("id"), told, F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"), *keep)
+    sizes = settled(sizes, "sizes")
     targets = settled(source_targets(sizes, weights, share, repeats), "targets")
     blocks = F.least(F.lit(MOST_BLOCKS), F.ceil(F.col("source_size") / BLOCK_WORDS) + 1)
-    order = F.xxhash64("id", "size", F.lit(seed))
+    order = F.xxhash64("id", "told", "size", F.lit(seed))
     dealt = sizes.join(F.broadcast(targets) if targets.count() <= MOST_BLOCKS else targets, sizes["source"].eqNullSafe(targets["source"]))
     dealt = dealt.drop(targets["source"]).withColumn("block", F.pmod(order, blocks))
 
@@ -145,22 +154,24 @@ def plan_mixture(
     taken = F.expr(f"if(size > 0, filter(coalesce({each}, array()), d -> d.words > 0), array())")
     out = whole.unionByName(part).withColumn("draws", taken)
     total = F.expr("aggregate(draws, 0L, (t, d) -> t + d.words)")
-    return out.select(F.col("id").alias(id_col), "size", "source_size", "target", total.alias("taken"), "draws")
+    return out.select(F.col("id").alias(id_col), "size", "source_size", "target", total.alias("taken"), "draws", *keep)
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mixed corpus: the drawn rows of ``docs``, once per draw, with their ``shard``, shuffled within shards.
 
     A document taken in part keeps its first words, joined by single blanks.
-    Rows that repeat an id are drawn as one; rows with a null id are left out.
+    Every row is drawn on its own, also with a null or repeated id: the rows are
+    written with a number first, by which their draws find them again.
     Options are those of :func:`plan_mixture`.
     """
-    plan = plan_mixture(docs, id_col, text_col, source_col, **options)
-    plan = plan.select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("draws").alias("_draws")).where("size(_draws) > 0")
     kept = docs.drop("shard")
-    rows = kept.join(plan.dropDuplicates(["_id"]), kept[id_col] == F.col("_id")).withColumn("_draw", F.explode("_draws"))
+    numbered = settled(kept.withColumn("_row", F.monotonically_increasing_id()), "numbered_rows")
+    plan = plan_mixture(numbered, id_col, text_col, source_col, **options, keep=["_row"])
+    plan = plan.select("_row", F.col("size").alias("_size"), F.col("draws").alias("_draws")).where("size(_draws) > 0")
+    rows = numbered.join(plan, "_row").withColumn("_told", _told_apart(id_col, text_col)).withColumn("_draw", F.explode("_draws"))
     words = F.split(F.trim(F.regexp_replace(text_col, r"[ \t-\r]+", " ")), " ")
     text = F.when(F.col("_draw.words") < F.col("_size"), F.array_join(F.slice(words, F.lit(1), F.col("_draw.words").cast("int")), " ")).otherwise(F.col(text_col))
     mixed = rows.withColumn(text_col, text).withColumn("shard", F.col("_draw.shard"))
-    order = F.xxhash64("_id", "_draw.shard", F.lit(1))
+    order = F.xxhash64(id_col, "_told", "_draw.shard", F.lit(1))
     return mixed.withColumn("_order", order).sortWithinPartitions("shard", "_order").select(*kept.columns, "shard")

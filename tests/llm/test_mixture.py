@@ -60,6 +60,15 @@ def test_mixed_rows_hold_the_taken_words(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_rows_without_or_with_repeated_ids_are_mixed_in(spark):
+    rows = [(None if i % 3 == 0 else i // 2, f"t{i} " + "word " * (i % 50), "ab"[i % 2], None) for i in range(900)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(len(r.text.split()) for r in mixed) == pytest.approx(1.5 * sum(len(text.split()) for _, text, *_ in rows), abs=2)
+    found = {r.text.split()[0]: r.doc_id for r in mixed}
+    assert all(found[f"t{i}"] == rows[i][0] for i in range(0, 900, 2))  # this source is taken whole
+    assert any(r.doc_id is None and r.source == "b" for r in mixed)
+
+
 def test_tree_keeps_totals_and_halves_fairly(spark):
     quotas = spark.createDataFrame([(0, 4000), (1, 100), (2, 1), (3, 0)], "number int, blocks long")
     got = deal_blocks(quotas, levels=3).collect()
