@@ -46,3 +46,16 @@ def test_finds_planted_passages(spark):
     assert left.columns == frame.columns
     assert left.count() == len(docs) - len(planted) - 1
     assert find_overlaps(frame, bench.limit(0)).count() == find_overlaps(frame.limit(0), bench).count() == 0
+
+
+def test_short_items_are_found(spark):
+    words = [f"w{i}" for i in range(40)]
+    items = {n: [f"i{n}x{j}" for j in range(n)] for n in (1, 2, 7, 8, 12, 13, 15, 16)}
+    docs, want = [], set()
+    for n, item in items.items():
+        replaced = [*item[: n // 2], "replaced", *item[n // 2 + 1 :]]
+        docs += [(n, " ".join(words[:20] + item + words[20:] + item)), (100 + n, " ".join(words[:9] + replaced + words[9:])), (200 + n, " ".join(item[: n // 2]))]
+        want |= {(n, n, 20, n)} | ({(100 + n, n, 9, n - 1)} if n >= 8 else set())
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()] + [(0, "")], "item_id long, text string")
+    got = find_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.equal_words) for r in got) == sorted(want)
