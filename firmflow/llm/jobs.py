@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmflow.llm import decontaminate, fingerprint, jaccard, licenses, mixture, repeats, suffix_tree, token_counts, toxicity
+from firmflow.llm import byte_pairs, decontaminate, fingerprint, jaccard, licenses, mixture, repeats, resample, suffix_tree, token_counts, toxicity
 from firmflow.llm.tables import read_documents
 
 
@@ -63,3 +63,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scores = suffix_tree.score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn by how much their words and word pairs resemble the benchmark's."""
+    drawn = resample.importance_resample(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def byte_pair_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document and the bytes they decode to, as digests; the vocabulary lies in ``tokenizer_dir``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = read_documents(spark, data_dir)
+    ranks = byte_pairs.broadcast_ranks(docs, f"file://{path}" if path.startswith("/") else path)
+    both = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, ranks), ranks)
+    return both.select(
+        "doc_id",
+        F.size("tokens").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
