@@ -13,6 +13,7 @@ has one valid chain of tokens.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
 from itertools import chain
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from firmflow.llm.token_counts import PIECES, _parts
 
 #: Encodings that a worker remembers: this many pieces, each of at most ``SHORT`` characters.
-REMEMBERED, SHORT = 1 << 18, 64
+REMEMBERED, SHORT = 1 << 17, 64
 _PIECE = regex.compile(PIECES)
 
 
@@ -38,15 +39,20 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
 
 
 class _Remembered(dict):
-    """Ids of the pieces seen lately; others are worked out by ``encode``."""
+    """Ids of the pieces seen lately, as packed int32; others are worked out by ``encode``.
 
-    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+    A full table becomes the older one, from which pieces that are still in use come back.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]]):
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self.encode(piece)
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece) or array("i", self.encode(piece)).tobytes()
         if len(piece) <= SHORT:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -58,39 +64,58 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self.ranks:
             self.trie.add_word(token)
         self.fits = lru_cache(REMEMBERED)(self._fits)
         self.shorter = lru_cache(None)(self._shorter)
+        self.halves = lru_cache(None)(self._halves)
         self.piece_ids = _Remembered(self.encode_piece)
 
-    def merged(self, text: str) -> list[str]:
-        """``text`` after all merges, lowest rank first and leftmost among equals. Only for a token or two."""
-        parts = list(text)
-        while True:
+    def _halves(self, token: str) -> tuple[str, str] | None:
+        """The two parts that the last merge of ``token`` joins, or None if merging never makes this token."""
+        parts = list(token)
+        while len(parts) > 2:
             pairs = [a + b for a, b in zip(parts, parts[1:])]
-            ranks = [self.ranks[pair] for pair in pairs if pair in self.ranks]
-            if not ranks:
-                return parts
-            i = pairs.index(self.tokens[min(ranks)])
+            known = [self.ranks[pair] for pair in pairs if pair in self.ranks]
+            if not known:
+                return None
+            i = pairs.index(self.tokens[min(known)])
             parts[i : i + 2] = [pairs[i]]
+        return tuple(parts)
 
     def _fits(self, before: str, token: str) -> bool:
-        """Whether merging leaves the two tokens side by side (``before`` is empty at the start)."""
-        return self.merged(before + token) == ([before, token] if before else [token])
+        """Whether merging leaves the two tokens side by side (``before`` is empty at the start).
+
+        Their merges are undone, the latest first. At no time may the parts that
+        touch have made a pair that was due before the merge just undone.
+        """
+        ranks, halves = self.ranks, self.halves
+        if len(token) > 1 and not halves(token):
+            return False
+        due = len(ranks) + 256
+        while before:
+            if ranks.get(before + token, due) < due:
+                return False
+            if len(before) > 1 and (len(token) == 1 or ranks[before] > ranks[token]):
+                due, before = ranks[before], halves(before)[1]
+            elif len(token) > 1:
+                # Of equal pairs the left one is merged first, so the touching pair also wins a draw.
+                due, token = ranks[token] + 1, halves(token)[0]
+            else:
+                break
+        return True
 
     def _shorter(self, token: str) -> str:
         """The longest token that ``token`` starts with, apart from itself; empty if none."""
         return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), "")
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
+    def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece; a piece that is a token is that token."""
         text = piece if piece.isascii() else piece.encode().decode("latin-1")
         if text in self.ranks:
-            return (self.ranks[text],)
+            return [self.ranks[text]]
         ranks, fits, shorter, prefix, most = self.ranks, self.fits, self.shorter, self.trie.longest_prefix, self.longest
         dead: set[int] = set()
         tokens = [""]
@@ -112,46 +137,54 @@ class BytePairs:
                 dead.add(at)
                 token = tokens.pop()
                 at -= len(token)
-        return tuple(map(ranks.__getitem__, tokens[1:]))
+        return list(map(ranks.__getitem__, tokens[1:]))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         pieces = chain.from_iterable(map(_PIECE.findall, _parts(text)))
-        return list(chain.from_iterable(map(self.piece_ids.__getitem__, pieces)))
+        return np.frombuffer(b"".join(map(self.piece_ids.__getitem__, pieces)), np.int32)
+
+
+class TokenBytes:
+    """The bytes of all tokens in one array, for decoding many ids at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
+        self.data = np.frombuffer(b"".join(sorted(ranks, key=ranks.__getitem__)), np.uint8)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.data[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 @cache
-def _vocabulary(rank_file: bytes) -> BytePairs:
+def _encoder(rank_file: bytes) -> BytePairs:
     return BytePairs(read_ranks(rank_file))
 
 
-def _batches(values: Iterator, kind: pa.DataType, most: int = 1 << 22) -> Iterator[pa.Array]:
-    """Arrow arrays of the values, each of a bounded number of items (or one longer value)."""
-    held, size = [], 0
-    for value in values:
-        if held and size + len(value) > most:
-            yield pa.array(held, kind)
-            held, size = [], 0
-        held.append(value)
-        size += len(value)
-    if held:
-        yield pa.array(held, kind)
+@cache
+def _decoder(rank_file: bytes) -> TokenBytes:
+    return TokenBytes(read_ranks(rank_file))
+
+
+def _encode(ranks: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(ranks.value).encode
+        for batch in batches:
+            made = pa.array([encode(text.as_py()) for text in batch.column(1)], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), made], names=["id", "tokens"])
 
+    return run
 
-def _convert(ranks: Broadcast, column: str, out: str, kind: pa.DataType, step: Callable[[BytePairs, object], object]):
-    """Append ``out`` = ``step(column)`` to Arrow batches."""
 
+def _decode(ranks: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks.value)
+        decode = _decoder(ranks.value).decode
         for batch in batches:
-            row = 0
-            values = (step(vocabulary, value.as_py()) for value in batch.column(column))
-            for made in _batches(values, kind):
-                part = batch.slice(row, len(made))
-                row += len(made)
-                yield pa.RecordBatch.from_arrays([*part.columns, made], names=[*part.schema.names, out])
+            made = [decode(tokens.values.to_numpy()).tobytes() for tokens in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, pa.binary())], names=["id", "tokens", "decoded"])
 
     return run
 
@@ -169,14 +202,12 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, id_col: str = "doc_id", text
     Rows with null or repeated ids are encoded like any other; other columns are left out.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    shape = f"id {texts.schema['id'].dataType.simpleString()}, text string, tokens array<int>"
-    run = _convert(ranks, "text", "tokens", pa.list_(pa.int32()), lambda v, text: np.asarray(v.encode(text), np.int32))
-    return texts.mapInArrow(run, shape).select(F.col("id").alias(id_col), "tokens")
+    shape = f"id {texts.schema['id'].dataType.simpleString()}, tokens array<int>"
+    return texts.mapInArrow(_encode(ranks), shape).withColumnRenamed("id", id_col)
 
 
 def decode_tokens(encoded: DataFrame, ranks: Broadcast, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
     """``id_col``, ``tokens`` and ``decoded`` (the bytes that the ids stand for); null tokens give no bytes."""
     ids = encoded.select(F.col(id_col).alias("id"), F.coalesce(F.col(tokens_col), F.array().cast("array<int>")).alias("tokens"))
     shape = f"id {ids.schema['id'].dataType.simpleString()}, tokens array<int>, decoded binary"
-    run = _convert(ranks, "tokens", "decoded", pa.binary(), lambda v, tokens: v.decode(tokens))
-    return ids.mapInArrow(run, shape).withColumnRenamed("id", id_col)
+    return ids.mapInArrow(_decode(ranks), shape).withColumnRenamed("id", id_col)

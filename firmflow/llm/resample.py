@@ -59,10 +59,10 @@ def shift(crcs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def ngram_crcs(block: Block, longest: int = LONGEST) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For n from 1 to ``longest``: first word and CRC-32 of every n-gram that lies within one row."""
-    data = block.data.copy()
-    data[NOT_LETTER[data]] = 32
-    words = data.tobytes().split()
-    ends = np.fromiter(accumulate(words, lambda crc, word: crc32(word, crc32(b" ", crc)), initial=0), np.uint32, len(words) + 1)
+    text = block.data.tobytes()
+    words = map(text.__getitem__, map(slice, block.starts.tolist(), block.ends.tolist()))
+    ends = accumulate(words, lambda crc, word: crc32(word, crc32(b" ", crc)), initial=0)
+    ends = np.fromiter(ends, np.uint32, len(block.starts) + 1)
     starts = _apply(_SHIFTS[0], ends[:-1]) ^ np.uint32(_BLANK)
     sizes = block.ends - block.starts
     total = np.append(0, np.cumsum(sizes + 1))

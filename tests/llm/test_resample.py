@@ -42,6 +42,7 @@ def test_matches_plain_restatement(spark):
     words = ["Apple", "pear", "x" * 300, "été", "ÀB", "9", "plum", "中文", "Fig"]
     text = lambda most: "".join(rng.choice(words) + rng.choice([" ", ", ", "-\n", "\x00"]) for _ in range(rng.randrange(most)))
     docs = [(i * 3, text(60)) for i in range(400)] + [(5, None), (7, ""), (8, "!?"), (10, "fig plum " * 30_000)]
+    docs += [(2000 + i, " ".join(rng.choices(words, k=i % 40))) for i in range(90)]
     target = [text(40) for _ in range(9)] + [None]
     frame = spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id long, text string, weight int").repartition(5)
     got = importance_resample(frame, spark.createDataFrame([(t,) for t in target], "text string"))
