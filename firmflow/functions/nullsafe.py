@@ -28,6 +28,12 @@ def nan_to_null(col) -> Column:
     return F.nanvl(c, null_double())
 
 
+def finite(col) -> Column:
+    """NaN and infinite numbers become null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
+
+
 def safe_ratio(num, den) -> Column:
     """num / den, null when den is 0 or either side is null."""
     n = F.col(num) if isinstance(num, str) else num

@@ -10,24 +10,28 @@ window that would gather a whole firm-year into one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firmflow.functions.nullsafe import nan_to_null, safe_ratio
+from firmflow.functions.nullsafe import finite, nan_to_null, safe_ratio
+
+
+def _clean_floats(df: DataFrame, rule: Callable[[str], Column]) -> DataFrame:
+    floating = (T.DoubleType, T.FloatType)
+    return df.select(*[rule(f.name).alias(f.name) if isinstance(f.dataType, floating) else F.col(f.name) for f in df.schema.fields])
 
 
 def normalise_nan(df: DataFrame) -> DataFrame:
     """Every double column with NaN replaced by null (NaN counts as missing)."""
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            cols.append(nan_to_null(field.name).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
+    return _clean_floats(df, nan_to_null)
+
+
+def finite_only(df: DataFrame) -> DataFrame:
+    """Every double column with NaN and infinite values replaced by null, as the study's models need it."""
+    return _clean_floats(df, finite)
 
 
 def latest_per_key(
@@ -146,15 +150,20 @@ def lag_diff(
     entity: str = "comp_id",
     period: str = "year",
     prev_period: str | None = None,
+    strict_gap: bool = False,
 ) -> DataFrame:
     """``out`` = col minus its value in the entity's previous reported period.
 
-    The previous period is the previous row of the entity (gaps allowed),
-    as a window partitioned by entity: after the panel reduction each entity
-    holds one row per period, so partitions stay small.
+    The previous period is the previous row of the entity, as a window
+    partitioned by entity: after the panel reduction each entity holds one row
+    per period, so partitions stay small. Gaps are allowed unless ``strict_gap``
+    is set: then the row must be the one of the period just before, else null.
     """
     w = Window.partitionBy(entity).orderBy(period)
-    res = panel.withColumn(out, F.col(col) - F.lag(col).over(w))
+    before = F.lag(col).over(w)
+    if strict_gap:
+        before = F.when(F.lag(period).over(w) == F.col(period) - 1, before)
+    res = panel.withColumn(out, F.col(col) - before)
     if prev_period:
         res = res.withColumn(prev_period, F.lag(period).over(w))
     return res
