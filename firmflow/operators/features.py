@@ -177,14 +177,24 @@ def with_sample_means(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     return df.crossJoin(F.broadcast(stats))
 
 
-def ceo_age(df: DataFrame, period_value: int | None = None, lo: float = 25.0, hi: float = 75.0, young: float = 40.0) -> DataFrame:
+CEO_AGE_LO, CEO_AGE_HI = 25.0, 75.0
+
+
+def raw_ceo_age(period_value: int | None = None) -> Column:
+    """Years since the CEO's birth, at ``period_value`` or in the row's ``year``."""
+    ref = F.lit(period_value) if period_value is not None else F.col("year")
+    return (ref - F.col("birth_year")).cast("double")
+
+
+def ceo_age(
+    df: DataFrame, period_value: int | None = None, lo: float = CEO_AGE_LO, hi: float = CEO_AGE_HI, young: float = 40.0, mean: Column | None = None
+) -> DataFrame:
     """CEO age with low/high/missing flags (before clamping), clamped, mean-imputed, and ``ceo_young``.
 
     ``period_value`` fixes the reference year; otherwise the row's ``year`` is used.
+    ``mean`` replaces missing ages; by default it is the mean over ``df``.
     """
-    ref = F.lit(period_value) if period_value is not None else F.col("year")
-    age0 = (ref - F.col("birth_year")).cast("double")
-    out = df.withColumn("_age0", age0)
+    out = df.withColumn("_age0", raw_ceo_age(period_value))
     out = out.withColumns(
         {
             "flag_low_ceo_age": known_flag(F.col("_age0") < lo),
@@ -193,17 +203,17 @@ def ceo_age(df: DataFrame, period_value: int | None = None, lo: float = 25.0, hi
             "_age_c": clamp("_age0", lo, hi),
         }
     )
-    out = with_sample_means(out, {"_age_mean": F.avg("_age_c")})
+    out = with_sample_means(out, {"_age_mean": F.avg("_age_c")}) if mean is None else out.withColumn("_age_mean", mean)
     out = out.withColumn("ceo_age", F.coalesce(F.col("_age_c"), F.col("_age_mean")))
     out = out.withColumn("ceo_young", flag(F.col("ceo_age") < young))
     return out.drop("_age0", "_age_c", "_age_mean")
 
 
-def labor_impute(df: DataFrame, col: str = "labor_avg") -> DataFrame:
-    """``<col>_mod`` with missing (null or NaN) replaced by the sample mean, and ``flag_miss_<col>``."""
+def labor_impute(df: DataFrame, col: str = "labor_avg", mean: Column | None = None) -> DataFrame:
+    """``<col>_mod`` with missing (null or NaN) replaced by ``mean`` (default: that of ``df``), and ``flag_miss_<col>``."""
     v = nan_to_null(col)
     out = df.withColumn("_lab", v)
-    out = with_sample_means(out, {"_lab_mean": F.avg("_lab")})
+    out = with_sample_means(out, {"_lab_mean": F.avg("_lab")}) if mean is None else out.withColumn("_lab_mean", mean)
     out = out.withColumns(
         {
             f"{col}_mod": F.coalesce(F.col("_lab"), F.col("_lab_mean")),

@@ -165,6 +165,36 @@ def describe(df: DataFrame, cols: Sequence[str], k: int = 5) -> DataFrame:
     )
 
 
+def overview(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
+    """n_unique, missing_share, mean, sd, min, median, max and an equal-width histogram of every column.
+
+    Values are counted once per column. The ranges, one row per column, are then
+    broadcast to place the counted values in their bins, the maximum in the last.
+    A column with one distinct value has all rows in the first bin; one without
+    values has ``n_unique`` 0, ``missing_share`` 1 and nulls.
+    """
+    counted = _count_columns(df, cols)
+    v, n = F.col("value"), F.col("n")
+    stats = running_totals(counted, ["column_name"], ["n"]).groupBy("column_name").agg(
+        F.count(v).alias("n_unique"), F.sum(n).alias("known"), (F.sum(v * n) / F.sum(n)).alias("mean"),
+        F.min(v).alias("min"), quantile(0.5).alias("median"), F.max(v).alias("max"),
+    )
+    width = (F.col("max") - F.col("min")) / bins
+    place = F.when(v == F.col("max"), F.when(v == F.col("min"), 0).otherwise(bins - 1)).otherwise(
+        F.least(F.floor(F.try_divide(v - F.col("min"), width)), F.lit(bins - 1))
+    )
+    off = v - F.col("mean")
+    spread = counted.where(v.isNotNull()).join(F.broadcast(stats), "column_name").groupBy("column_name").agg(
+        F.sqrt(F.try_divide(F.sum(n * off * off), F.sum(n) - 1)).alias("sd"),
+        F.array(*[F.coalesce(F.sum(F.when(place == i, n)), F.lit(0)).cast("bigint") for i in range(bins)]).alias("histogram"),
+    )
+    missing_share = F.col("missing") / (F.col("missing") + F.coalesce("known", F.lit(0)))
+    return _missing_counts(counted).join(stats, "column_name", "left").join(spread, "column_name", "left").select(
+        "column_name", F.coalesce("n_unique", F.lit(0)).cast("bigint").alias("n_unique"), missing_share.alias("missing_share"),
+        "mean", "sd", "min", "median", "max", "histogram",
+    )
+
+
 def approx_distincts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(column_name, n_rows, approx_distinct) for every column, one HyperLogLog++ pass.
 

@@ -9,20 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firmflow.functions.nullsafe import clamp
 from firmflow.operators import design as dz
 from firmflow.operators import evaluate as ev
 from firmflow.operators import features as feat
 from firmflow.operators import models as md
+from firmflow.operators import panel as pn
+from firmflow.operators import profile as pf
 from firmflow.operators import split as sp
 from firmflow.operators.growth import MEASURES
 from firmflow.plans.feature_jobs import flag_candidates
-from firmflow.plans.panel_jobs import age_rows, load_panel
+from firmflow.plans.panel_jobs import STUDY_WINDOW, age_rows, load_panel
 from firmflow.plans.study import study_rows
 from firmflow.session import fresh_path
 from firmflow.sources.firm_years import load_table
@@ -35,6 +39,8 @@ LAMBDAS = tuple(10 ** (-1 - 3 * k / 9) for k in range(10))
 # Forest grid: candidate terms per split and minimum rows per node.
 FOREST_GRID = tuple((m, s) for m in (5, 6, 7) for s in (10, 15))
 NUM_TREES = 500
+# Inputs that every firm of the model-ready table must have.
+KEY_INPUTS = ("liq_assets_bs", "foreign", "ind", "age", "material_exp_pl", "m_region_loc")
 # Most levels a factor may have before treatment coding refuses it.
 MAX_LEVELS = 1000
 
@@ -107,12 +113,25 @@ def expand_terms(items: Sequence[str], levels: dict[str, list[str]], columns: Se
     return uniq
 
 
-def analysis_rows(panel: DataFrame, base: int = BASE_YEAR) -> DataFrame:
-    """Sample firms with every engineered feature, before the complete-case filter."""
-    rows = study_rows(panel, base=base)
+def study_panel(spark: SparkSession, data_dir: str, table: str = "firm_years", last: int = BASE_YEAR + 1) -> DataFrame:
+    """Written current panel from the study window's start up to year ``last``, infinite numbers and NaN as null."""
+    panel = pn.finite_only(load_panel(spark, data_dir, table=table))
+    return write_table(panel.where(F.col("year").between(STUDY_WINDOW[0], last)), "study_panel")
+
+
+@dataclass(frozen=True)
+class SampleStats:
+    """What the features take from the sample that a model is trained on."""
+
+    constant_flags: tuple[str, ...]
+    ceo_age: float | None
+    labor_avg: float | None
+
+
+def firm_features(panel: DataFrame, firms: DataFrame, base: int = BASE_YEAR) -> DataFrame:
+    """Features of each firm's base-year row that need no other firm; ``firms`` has one row per firm."""
     win = age_rows(panel).where(F.col("year") == base).select("comp_id", "age", "new", "d1_sales_mil_log")
-    rows = rows.join(win, "comp_id", "left")
-    rows = feat.size_features(rows)
+    rows = feat.size_features(firms.join(win, "comp_id", "left"))
     rows = feat.size_growth(rows).withColumnsRenamed(
         {
             "flag_low_d1": "flag_low_d1_sales_mil_log",
@@ -122,21 +141,28 @@ def analysis_rows(panel: DataFrame, base: int = BASE_YEAR) -> DataFrame:
         }
     )
     rows = feat.categoricals(rows).withColumn("urban_m", F.col("urban_level")).drop("urban_level")
-    rows = feat.winsor_signed(feat.winsor_unit(feat.ratios(feat.asset_features(rows))))
-    dropped = [r[0] for r in feat.constant_columns(rows, flag_candidates()).where("dropped").select("column_name").collect()]
-    rows = rows.drop(*dropped)
-    rows = feat.labor_impute(feat.ceo_age(rows, period_value=base))
-    return rows
+    return feat.winsor_signed(feat.winsor_unit(feat.ratios(feat.asset_features(rows))))
+
+
+def sample_stats(rows: DataFrame, base: int = BASE_YEAR) -> SampleStats:
+    """Flags without variance and the means that replace missing values, from one aggregate over :func:`firm_features`."""
+    flags = flag_candidates()
+    age = clamp(feat.raw_ceo_age(base), feat.CEO_AGE_LO, feat.CEO_AGE_HI)
+    found = rows.agg(
+        *[(F.var_samp(F.col(c).cast("double")) == 0).alias(c) for c in flags], F.avg(age).alias("_age"), F.avg("labor_avg").alias("_labor")
+    ).first()
+    return SampleStats(tuple(c for c in flags if found[c]), found["_age"], found["_labor"])
+
+
+def with_sample_stats(rows: DataFrame, stats: SampleStats, base: int = BASE_YEAR) -> DataFrame:
+    """Complete the features with the flags and means of the training sample."""
+    rows = feat.ceo_age(rows.drop(*stats.constant_flags), period_value=base, mean=F.lit(stats.ceo_age).cast("double"))
+    return feat.labor_impute(rows, mean=F.lit(stats.labor_avg).cast("double"))
 
 
 def complete_case(rows: DataFrame) -> DataFrame:
     """The study's final filter on key inputs."""
-    cols = ("liq_assets_bs", "foreign", "ind", "age", "material_exp_pl", "m_region_loc")
-    cond = None
-    for c in cols:
-        ok = F.col(c).isNotNull()
-        cond = ok if cond is None else cond & ok
-    return rows.where(cond)
+    return rows.dropna(subset=list(KEY_INPUTS))
 
 
 def factor_levels_of(table: DataFrame, factors: Sequence[str] = FACTORS, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
@@ -156,16 +182,47 @@ def factor_levels_of(table: DataFrame, factors: Sequence[str] = FACTORS, max_lev
     return out
 
 
-def build_analysis_table(spark: SparkSession, data_dir: str, seed: int = sp.SEED) -> DataFrame:
-    """Written model-ready table: features, label, split and fold per sample firm."""
-    rows = complete_case(analysis_rows(load_panel(spark, data_dir)))
-    rows = sp.with_split_and_folds(rows, seed=seed)
-    return write_table(rows, "analysis_table")
+def growth_features(spark: SparkSession, data_dir: str, table: str = "firm_years") -> tuple[DataFrame, SampleStats]:
+    """Written model-ready table of the study sample with its label, and the sample statistics behind it.
+
+    The statements are read once. Every later step reads the written panel, which
+    has one row per firm and year, and the firms' features are worked out once.
+    """
+    panel = study_panel(spark, data_dir, table)
+    rows = write_table(firm_features(panel, study_rows(panel)), "firm_features")
+    stats = sample_stats(rows)
+    return write_table(complete_case(with_sample_stats(rows, stats)), "growth_features"), stats
+
+
+def build_analysis_table(spark: SparkSession, data_dir: str, seed: int = sp.SEED, table: str = "firm_years") -> DataFrame:
+    """Model-ready features and label with the split and fold of each firm."""
+    return sp.with_split_and_folds(growth_features(spark, data_dir, table)[0], seed=seed)
 
 
 def firm_growth_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full analysis table of the study: about a hundred engineered features per sample firm."""
-    return build_analysis_table(spark, data_dir)
+    return growth_features(spark, data_dir)[0]
+
+
+def feature_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values, missing share, mean, spread, range and ten-bin histogram of every numeric feature."""
+    table = growth_features(spark, data_dir)[0]
+    numeric = [f.name for f in table.schema if isinstance(f.dataType, (T.IntegerType, T.DoubleType))]
+    return pf.overview(table, numeric)
+
+
+def resolved_terms(table: DataFrame) -> dict[str, list[str]]:
+    """Terms of every model, with the category levels and the columns that ``table`` really has; all-null columns are left out."""
+    filled = table.agg(*[F.count(c).alias(c) for c in table.columns]).first()
+    columns = [c for c in table.columns if filled[c]]
+    levels = factor_levels_of(table)
+    return {name: expand_terms(items, levels, columns) for name, items in variable_sets(columns).items()}
+
+
+def model_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms that enter each model on the training cohort."""
+    terms = resolved_terms(growth_features(spark, data_dir, "cohort_years")[0])
+    return spark.createDataFrame([(model, term) for model, items in terms.items() for term in items], "model string, term string")
 
 
 def _design(table: DataFrame, terms: Sequence[str], keep: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -247,34 +304,19 @@ def _tag(df: DataFrame, model: str, fold, lam=None, mtry=None, min_node=None) ->
     )
 
 
-def model_designs(table: DataFrame) -> tuple[DataFrame, dict[str, list[str]], dict[str, list[str]]]:
-    """Design frame with one column per term of every model; term lists per model (column names)."""
-    levels = factor_levels_of(table)
-    sets = variable_sets(table.columns)
-    terms_by_model: dict[str, list[str]] = {}
-    all_terms: list[str] = []
-    for name, items in sets.items():
-        if name == "RF":
-            continue
-        terms = expand_terms(items, levels, table.columns)
-        terms_by_model[name] = terms
-        all_terms += [t for t in terms if t not in all_terms]
-    rf_cols = [c for c in sets["RF"] if c in table.columns]
-    codes = {}
-    for f in FACTORS:
-        pos = F.lit(None).cast("double")
-        for i, lv in enumerate(levels[f]):
-            pos = F.when(F.col(f).cast("string") == F.lit(lv), F.lit(float(i + 1))).otherwise(pos)
-        codes[f] = pos
-    names = {t: f"t{i}" for i, t in enumerate(all_terms)}
-    design = table.select(
-        "comp_id", "fast_growth", "split", "fold",
-        *[dz.term_value(table, t).alias(names[t]) for t in all_terms],
-        *[(codes[c] if c in codes else F.col(c).cast("double")).alias(f"rf_{c}") for c in rf_cols],
-    )
-    cols_by_model = {m: [names[t] for t in ts] for m, ts in terms_by_model.items()}
-    cols_by_model["RF"] = [f"rf_{c}" for c in rf_cols]
-    return design, cols_by_model, terms_by_model
+ROWS_PER_PARTITION = 20_000
+
+
+def model_designs(table: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Design frame with one column per term of every model, and each model's columns.
+
+    Fits pass over the design many times, so small tables get few partitions.
+    """
+    terms = resolved_terms(table)
+    names = {t: f"t{i}" for i, t in enumerate(dict.fromkeys(t for items in terms.values() for t in items))}
+    design = table.select("comp_id", "fast_growth", "split", "fold", *[dz.term_value(table, t).alias(n) for t, n in names.items()])
+    design = design.coalesce(1 + table.count() // ROWS_PER_PARTITION)
+    return design, {m: [names[t] for t in items] for m, items in terms.items()}
 
 
 def cross_fit(
@@ -286,7 +328,7 @@ def cross_fit(
     num_trees: int = NUM_TREES,
     folds: int = sp.N_FOLDS,
     forest_parallelism: int = 2,
-) -> DataFrame:
+) -> tuple[DataFrame, dict[str, int]]:
     """Out-of-fold scores for every model and tuning point plus holdout scores of each model's best point.
 
     Logits and lasso paths of every fold (and of all training rows, for the
@@ -294,9 +336,10 @@ def cross_fit(
     rows for all of them. Their scores come from one more scan. Forests are
     Spark ML fits, up to ``forest_parallelism`` at once. The best tuning point is the
     lowest mean fold RMSE. Scores are written as one table with the layout of
-    stored model scores.
+    stored model scores. Also returned is each model's number of predictors: its
+    terms, for the lasso those that are not zero at the best penalty.
     """
-    design, cols, _ = model_designs(table)
+    design, cols = model_designs(table)
     design = design.persist(StorageLevel.MEMORY_AND_DISK)
     train = design.where(F.col("split") == "train")
     hold = design.where(F.col("split") == "holdout")
@@ -334,6 +377,10 @@ def cross_fit(
 
     best = {r["model"]: r for r in ev.best_tuning(ev.fold_summary(fold_scores)).collect()}
     hold_parts = []
+    sizes = {m: len(cols[m]) for m in models}
+    for m in lassos:
+        path = {lam: coef for lam, _, coef in glms[m, None].path}
+        sizes[m] = sum(c != 0 for c in path[best[m]["lambda"]].values()) if m in best else 0
     if glms:
         picked = {m: best[m]["lambda"] for m in lassos if m in best}
         hold_parts.append(md.linear_scores(hold, glm_scorers(picked), "comp_id", "fast_growth", None))
@@ -343,7 +390,7 @@ def cross_fit(
         hold_parts.append(_tag(scored, "RF", None, None, b["mtry"], b["min_node_size"]))
     scores = write_table(_union(spark, [fold_scores, *hold_parts]), "model_scores")
     design.unpersist()
-    return scores
+    return scores, sizes
 
 
 def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
@@ -357,21 +404,32 @@ def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
 
 def cross_fit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores of every model and tuning point, plus holdout scores at each model's best point."""
-    return cross_fit(spark, build_analysis_table(spark, data_dir))
+    return cross_fit(spark, build_analysis_table(spark, data_dir))[0]
+
+
+def cross_fit_glm_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps, convergence and signs of separation of every cross-validated logit on the training cohort."""
+    design, cols = model_designs(build_analysis_table(spark, data_dir, table="cohort_years"))
+    logits = {m: c for m, c in cols.items() if m not in ("LASSO", "RF")}
+    folds = list(range(1, sp.N_FOLDS + 1))
+    fits = md.cross_fit_glms(design.where(F.col("split") == "train"), "fast_growth", "fold", folds, logits, {}, ())
+    rows = [(m, k, f.n_rows, f.iterations, f.converged, f.n_extreme, f.n_extreme > 0) for (m, k), f in fits.items() if k]
+    return spark.createDataFrame(
+        rows, "model string, fold int, n_rows bigint, n_steps int, converged boolean, n_extreme bigint, separated boolean"
+    )
 
 
 def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the five logits, the lasso path and the probability forest with 5-fold CV; written comparison table."""
-    table = build_analysis_table(spark, data_dir)
-    scores = cross_fit(spark, table)
-    counts = spark.createDataFrame(list(number_of_predictors(table).items()), "model string, n_predictors int")
+    scores, sizes = cross_fit(spark, build_analysis_table(spark, data_dir))
+    counts = spark.createDataFrame(list(sizes.items()), "model string, n_predictors int")
     report = counts.join(ev.model_comparison(scores), "model")
     return write_table(report.coalesce(1), "trained_model_comparison")
 
 
 def fit_probability_forest(spark: SparkSession, data_dir: str, num_trees: int = NUM_TREES) -> DataFrame:
     """Tune the probability forest over the grid by 5-fold CV on training firms; CV summary per grid point."""
-    scores = cross_fit(spark, build_analysis_table(spark, data_dir), models=("RF",), num_trees=num_trees)
+    scores, _ = cross_fit(spark, build_analysis_table(spark, data_dir), models=("RF",), num_trees=num_trees)
     return ev.fold_summary(scores.where(F.col("fold").isNotNull())).select(
         "model", "mtry", "min_node_size", "n_folds", "cv_rmse", "cv_auc", "prevalence"
     )
@@ -379,8 +437,7 @@ def fit_probability_forest(spark: SparkSession, data_dir: str, num_trees: int =
 
 def forest_majority_vote(spark: SparkSession, data_dir: str, mtry: int = 5, min_node_size: int = 10, num_trees: int = NUM_TREES, fp_cost: float = 1.0, fn_cost: float = 5.0) -> DataFrame:
     """Classify holdout firms by the trees' majority vote; class-based expected loss and counts."""
-    table = build_analysis_table(spark, data_dir)
-    design, cols, _ = model_designs(table)
+    design, cols = model_designs(build_analysis_table(spark, data_dir))
     train = design.where(F.col("split") == "train")
     hold = design.where(F.col("split") == "holdout")
     model = md.forest(train, "fast_growth", cols["RF"], mtry, min_node_size, num_trees)
@@ -396,10 +453,3 @@ def forest_majority_vote(spark: SparkSession, data_dir: str, mtry: int = 5, min_
     loss = (F.lit(fp_cost) * F.col("fp") + F.lit(fn_cost) * F.col("fn")) / F.col("n")
     return g.select(F.lit(mtry).alias("mtry"), F.lit(min_node_size).alias("min_node_size"), F.lit(num_trees).alias("num_trees"),
                     "n", "tp", "fp", "tn", "fn", loss.alias("expected_loss"))
-
-
-def number_of_predictors(table: DataFrame) -> dict[str, int]:
-    """Design columns per model (forest: input columns)."""
-    _, cols, _ = model_designs(table)
-    return {m: len(c) for m, c in cols.items()}
-

@@ -16,7 +16,8 @@ from firmflow.operators import features as feat
 from firmflow.operators import panel as pn
 from firmflow.operators.growth import MEASURES, adjust_sales
 from firmflow.plans.sql_parts import PANEL_CTE, panel_cte
-from firmflow.sources.firm_years import load_firm_years
+from firmflow.session import table_path
+from firmflow.sources.firm_years import load_firm_years, read_firm_years
 from firmflow.sources.store import write_table
 
 STUDY_WINDOW = (2011, 2015)
@@ -25,14 +26,14 @@ STUDY_WINDOW = (2011, 2015)
 AGE_COLUMNS = ("sales", "founded_year", "balsheet_notfullyear")
 
 
-def load_panel(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Current panel of the statements in ``data_dir`` (not written): firm, year and ``columns`` (None: all).
+def load_panel(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, table: str = "firm_years") -> DataFrame:
+    """Current panel of the statements in ``table`` (not written): firm, year and ``columns`` (None: all).
 
     The reduction packs whole rows, so Spark cannot prune them afterwards. Only
     the named columns and the two that rank filings are read and shuffled. Filings
     that these two cannot tell apart are ranked by the columns read, in table order.
     """
-    statements = load_firm_years(spark, data_dir)
+    statements = read_firm_years(spark, table_path(data_dir, table))
     if columns is None:
         return pn.current_panel(statements)
     kept = [c for c in statements.columns if c in {"comp_id", "year", *columns}]

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from firmflow.plans import coef_jobs, feature_jobs, growth_jobs, load_jobs, panel_jobs, profile_jobs, score_jobs
+from firmflow.plans import coef_jobs, cohort_reports, feature_jobs, growth_jobs, load_jobs, panel_jobs, profile_jobs, score_jobs
 from tests.rowcompare import assert_same_rows, run_duckdb
 
-MODULES = (load_jobs, panel_jobs, growth_jobs, feature_jobs, profile_jobs, coef_jobs, score_jobs)
+MODULES = (load_jobs, panel_jobs, growth_jobs, feature_jobs, profile_jobs, coef_jobs, score_jobs, cohort_reports)
 
 
 def _pairs():
