@@ -327,14 +327,14 @@ def cross_fit(
     grid: Sequence[tuple[int, int]] = FOREST_GRID,
     num_trees: int = NUM_TREES,
     folds: int = sp.N_FOLDS,
-    forest_parallelism: int = 2,
+    forest_parallelism: int = 4,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Out-of-fold scores for every model and tuning point plus holdout scores of each model's best point.
 
     Logits and lasso paths of every fold (and of all training rows, for the
     holdout) are fitted together: each IRLS pass is one scan of the training
     rows for all of them. Their scores come from one more scan. Forests are
-    Spark ML fits, up to ``forest_parallelism`` at once. The best tuning point is the
+    Spark ML fits, up to ``forest_parallelism`` at once and beside the others. The best tuning point is the
     lowest mean fold RMSE. Scores are written as one table with the layout of
     stored model scores. Also returned is each model's number of predictors: its
     terms, for the lasso those that are not zero at the best penalty.
@@ -346,7 +346,6 @@ def cross_fit(
     fold_ids = list(range(1, folds + 1))
     logits = {m: cols[m] for m in models if m not in ("LASSO", "RF")}
     lassos = {m: cols[m] for m in models if m == "LASSO"}
-    glms = md.cross_fit_glms(train, "fast_growth", "fold", fold_ids, logits, lassos, lambdas) if (logits or lassos) else {}
 
     def glm_scorers(pick_lambda: dict[str, float] | None) -> list[md.LinearScorer]:
         out = []
@@ -367,12 +366,12 @@ def cross_fit(
         # Written at once: a job scoring with many forests would hold all of them.
         return write_table(_tag(scored, "RF", k, None, mtry, node), "forest_fold_scores")
 
-    parts = []
+    with ThreadPoolExecutor(forest_parallelism) as pool:
+        forests = pool.map(forest_fold, [(k, g) for k in fold_ids for g in grid if "RF" in models])
+        glms = md.cross_fit_glms(train, "fast_growth", "fold", fold_ids, logits, lassos, lambdas) if logits or lassos else {}
+        parts = list(forests)
     if glms:
         parts.append(md.linear_scores(train, glm_scorers(None), "comp_id", "fast_growth", "fold"))
-    if "RF" in models:
-        with ThreadPoolExecutor(max_workers=forest_parallelism) as pool:
-            parts += list(pool.map(forest_fold, [(k, g) for k in fold_ids for g in grid]))
     fold_scores = write_table(_union(spark, parts), "fold_scores")
 
     best = {r["model"]: r for r in ev.best_tuning(ev.fold_summary(fold_scores)).collect()}
@@ -435,21 +434,44 @@ def fit_probability_forest(spark: SparkSession, data_dir: str, num_trees: int =
     )
 
 
-def forest_majority_vote(spark: SparkSession, data_dir: str, mtry: int = 5, min_node_size: int = 10, num_trees: int = NUM_TREES, fp_cost: float = 1.0, fn_cost: float = 5.0) -> DataFrame:
-    """Classify holdout firms by the trees' majority vote; class-based expected loss and counts."""
+def forest_majority_vote(
+    spark: SparkSession,
+    data_dir: str,
+    grid: Sequence[tuple[int, int]] = FOREST_GRID,
+    tuning_folds: Sequence[int] = (1,),
+    num_trees: int = NUM_TREES,
+    fp_cost: float = 1.0,
+    fn_cost: float = 5.0,
+) -> DataFrame:
+    """Classify holdout firms by the trees' majority vote; class-based expected loss and counts.
+
+    The tuning point with the fewest wrong votes on ``tuning_folds``, each judged by a
+    forest fitted on the other folds, is fitted on all training firms; ties go to the first.
+    """
     design, cols = model_designs(build_analysis_table(spark, data_dir))
-    train = design.where(F.col("split") == "train")
-    hold = design.where(F.col("split") == "holdout")
-    model = md.forest(train, "fast_growth", cols["RF"], mtry, min_node_size, num_trees)
-    votes = md.forest_votes(model, hold, cols["RF"], ["comp_id", "fast_growth"], fresh_path(spark, "voting_forest"))
+    design = design.persist(StorageLevel.MEMORY_AND_DISK)
+    train, hold = design.where(F.col("split") == "train"), design.where(F.col("split") == "holdout")
     y, pred = F.col("fast_growth"), F.col("predicted")
-    g = votes.agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.count_if((pred == 1) & (y == 1)).cast("bigint").alias("tp"),
-        F.count_if((pred == 1) & (y == 0)).cast("bigint").alias("fp"),
-        F.count_if((pred == 0) & (y == 0)).cast("bigint").alias("tn"),
-        F.count_if((pred == 0) & (y == 1)).cast("bigint").alias("fn"),
+
+    def votes(fit_on: DataFrame, judge: DataFrame, point: tuple[int, int]) -> DataFrame:
+        model = md.forest(fit_on, "fast_growth", cols["RF"], *point, num_trees)
+        return md.forest_votes(model, judge, cols["RF"], ["comp_id", "fast_growth"], fresh_path(spark, "voting_forest"))
+
+    def wrong(args: tuple[tuple[int, int], int]) -> int:
+        point, k = args
+        return votes(train.where(F.col("fold") != k), train.where(F.col("fold") == k), point).where(pred != y).count()
+
+    with ThreadPoolExecutor(4) as pool:
+        errors = list(pool.map(wrong, [(g, k) for g in grid for k in tuning_folds]))
+    n = len(tuning_folds)
+    mtry, min_node_size = min(enumerate(grid), key=lambda g: sum(errors[g[0] * n : (g[0] + 1) * n]))[1]
+    counts = votes(train, hold, (mtry, min_node_size)).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if((pred == 1) & (y == 1)).alias("tp"),
+        F.count_if((pred == 1) & (y == 0)).alias("fp"),
+        F.count_if((pred == 0) & (y == 0)).alias("tn"),
+        F.count_if((pred == 0) & (y == 1)).alias("fn"),
     )
-    loss = (F.lit(fp_cost) * F.col("fp") + F.lit(fn_cost) * F.col("fn")) / F.col("n")
-    return g.select(F.lit(mtry).alias("mtry"), F.lit(min_node_size).alias("min_node_size"), F.lit(num_trees).alias("num_trees"),
-                    "n", "tp", "fp", "tn", "fn", loss.alias("expected_loss"))
+    loss = F.try_divide(F.lit(fp_cost) * F.col("fp") + F.lit(fn_cost) * F.col("fn"), F.col("n"))
+    return counts.select(F.lit(mtry).alias("mtry"), F.lit(min_node_size).alias("min_node_size"), F.lit(num_trees).alias("num_trees"),
+                         "n", "tp", "fp", "tn", "fn", loss.alias("expected_loss"))
