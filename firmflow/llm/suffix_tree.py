@@ -32,7 +32,7 @@ DEPTH = 5
 LEAST_GAIN = 6.0
 #: The most frequent words are looked up on the executors, all others by a join.
 COMMON_WORDS = 300_000
-#: Weight of a word's own frequency against its probability byte by byte.
+#: Weight of a token's own frequency (a word's or the end's) against its probability byte by byte.
 WHOLE_WORDS = 0.5
 END = 10
 
@@ -166,7 +166,9 @@ def word_scores(tree: SuffixTree, block: Block) -> tuple[np.ndarray, np.ndarray]
     return sums[ends] - sums[ends - sizes], scores[starts[1:] - 1]
 
 
-def _score(tree, common, total: int):
+def _score(tree, common, total: int, ends: int):
+    end_share = ends / max(1, total)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, logs = common.value
         for batch in batches:
@@ -177,6 +179,7 @@ def _score(tree, common, total: int):
                 shares = np.where(hit, (10.0 ** logs[at] - 1) / max(1, total), 0) if len(words) else np.zeros(len(tokens))
                 spelled, end = word_scores(tree.value, block)
                 chances = np.log10(WHOLE_WORDS * shares + (1 - WHOLE_WORDS) * 10.0**spelled + 1e-300)
+                end = np.log10(WHOLE_WORDS * end_share + (1 - WHOLE_WORDS) * 10.0**end)
                 rare = np.append(0, np.cumsum(np.bincount(row[~hit], minlength=n))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -232,11 +235,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     common = spark.sparkContext.broadcast((keys[order], np.log10(top["n"].to_numpy(float)[order] + 1)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shape = f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, known long, logs double, score double, rare array<long>, spelled array<double>"
-    scored = settled(texts.mapInArrow(_score(tree, common, size.n), shape), "scored_texts").withColumn("row", F.xxhash64("id", "n_tokens", "score", "logs"))
+    scored = settled(texts.mapInArrow(_score(tree, common, total, ends), shape), "scored_texts").withColumn("row", F.xxhash64("id", "n_tokens", "score", "logs"))
     rare = scored.where("size(rare) > 0").dropDuplicates(["row"]).select("row", F.inline(F.arrays_zip(F.col("rare").alias("key"), "spelled"))).join(counts, "key")
     # Up to here these words were scored as if they had no frequency of their own.
     alone = (1 - WHOLE_WORDS) * F.pow(F.lit(10.0), "spelled") + 1e-300
-    gain = F.log10(alone + WHOLE_WORDS * F.col("n") / max(1, size.n)) - F.log10(alone)
+    gain = F.log10(alone + WHOLE_WORDS * F.col("n") / max(1, total)) - F.log10(alone)
     rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"), F.sum(gain).alias("more_score"))
     known = F.col("known") + F.coalesce("more", F.lit(0)) + int(ends > 0)
     base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))

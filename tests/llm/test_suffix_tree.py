@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -81,3 +82,11 @@ def test_words_outside_the_lookup_score_alike(spark, monkeypatch):
         monkeypatch.setattr(suffix_tree, "COMMON_WORDS", size)
         got = scores()
         assert all(got[i] == pytest.approx(want[i], rel=1e-9) for i in want) and len(got) == len(want)
+
+
+def test_scores_are_probabilities(spark):
+    """All texts of up to eleven words "a", and all short texts of two words, are at most as likely as any text at all."""
+    train = spark.createDataFrame([(i, text) for i, text in enumerate(["a"] * 6 + ["b a", ""])], "doc_id long, text string")
+    short = ["a " * n for n in range(12)] + [" ".join(w) for n in range(1, 5) for w in product("ab", repeat=n) if "b" in w]
+    scores = score_texts(spark.createDataFrame(list(enumerate(short)), "doc_id long, text string"), train).collect()
+    assert 0.3 < sum(10.0**r.score for r in scores) <= 1
