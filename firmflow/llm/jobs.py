@@ -61,7 +61,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a suffix tree learned from six sevenths of them; the others are held out."""
     docs = read_documents(spark, data_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    scores = suffix_tree.score_texts(docs, docs.where(~held_out))
+    scores = suffix_tree.score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
