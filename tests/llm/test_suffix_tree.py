@@ -7,17 +7,19 @@ import random
 from collections import Counter, defaultdict
 from itertools import product
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from firmflow.llm import suffix_tree
-from firmflow.llm.suffix_tree import DEPTH, LEAST_GAIN, run_chances, score_texts, suffix_tree as fit_tree
+from firmflow.llm.suffix_tree import DEPTH, LEAST_GAIN, build_tree, byte_scores, retained_contexts, score_texts
 
 
-def test_longest_suffix_decides(spark):
+def test_longest_suffix_decides():
     rows = [(0, b"", b"ab "), (1, b"a", b"b"), (2, b"ba", b"a"), (3, b"aba", b" "), (2, b"aa", b"b ")]
-    counts = [(d, int.from_bytes(c, "big"), s, 10, len(after), 10 * len(after)) for d, c, after in rows for s in after]
-    tree, after_of = spark.createDataFrame(counts, "depth int, context long, symbol int, n long, kinds long, total long"), {c: after for _, c, after in rows}
+    counts = pd.DataFrame([(d, int.from_bytes(c, "big"), s, 10) for d, c, after in rows for s in after], columns=["depth", "context", "symbol", "n"])
+    tree, after_of = build_tree(counts), {c: after for _, c, after in rows}
 
     def chance(context, symbol):
         """Smoothed with the next shorter retained context, down to 256 equal bytes."""
@@ -30,9 +32,9 @@ def test_longest_suffix_decides(spark):
     rng = random.Random(1)
     assert all(sum(chance(c, s) for s in range(256)) == pytest.approx(1) for c in after_of)
     texts = [bytes(rng.choice(b"ab z") for _ in range(700)) for _ in range(5)]
-    want = {int.from_bytes(text[max(0, i - DEPTH) : i + 1], "big"): math.log10(chance(text[max(0, i - 3) : i], s)) for text in texts for i, s in enumerate(text)}
-    got = {r.run: r.value for r in run_chances(spark.createDataFrame([(run,) for run in want], "run long"), tree).collect()}
-    assert got == pytest.approx(want, rel=1e-9)
+    want = [math.log10(chance(text[max(0, i - 3) : i], s)) for text in texts for i, s in enumerate(text)]
+    got = byte_scores(tree, np.frombuffer(b"".join(texts), np.uint8), np.arange(6) * 700)
+    assert np.allclose(got, want, rtol=1e-9)
 
 
 def test_every_telling_context_is_retained(spark):
@@ -47,7 +49,7 @@ def test_every_telling_context_is_retained(spark):
     telling = Counter(len(c) for c, a in after.items() if c and sum(n * math.log(share[c][s] / share[c[1:]][s]) for s, n in a.items()) > LEAST_GAIN)
     assert telling.total() > 20_000
     runs = Counter(int.from_bytes(text[max(0, i - DEPTH) : i + 1], "big") for text in (f"{w} \n".encode() for w in words) for i in range(len(text)))
-    tree = fit_tree(spark.createDataFrame([(run, 9 * n) for run, n in runs.items()], "run long, n long"))
+    tree = retained_contexts(spark.createDataFrame([(run, 9 * n) for run, n in runs.items()], "key long, n long"))
     assert {r.depth: r.n for r in tree.groupBy("depth").agg(F.countDistinct("context").alias("n")).collect()} == {0: 1, **telling}
 
 
