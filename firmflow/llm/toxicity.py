@@ -29,7 +29,6 @@ SAMPLE_ROWS = 20_000
 PRIOR_SHARE = 0.02
 LEAST_Z = 2.5
 LEAST_ODDS = 3.0
-MOST_WORDS = 50_000
 DRIFT = 0.02
 #: Expected number of such passages in a clean text, below which a passage counts.
 SIGNIFICANT = 0.01
@@ -48,9 +47,10 @@ def best_segments(at: np.ndarray, scores: np.ndarray, drift: float = DRIFT) -> l
 
     ``at`` are the positions of words with a score of their own; every other
     word costs ``drift``. Linear in the number of scored words: a segment is
-    merged with earlier ones only when that raises its score.
+    merged with earlier ones only when that raises its score, and each keeps a
+    link to the nearest earlier one that starts from a lower sum.
     """
-    found: list[tuple[float, float, int, int]] = []  # sum before, sum after, first, last
+    found: list[tuple[float, float, int, int, int]] = []  # sum before, sum after, first, last, link
     total, last = 0.0, -1
     for place, score in zip(at.tolist(), scores.tolist(), strict=True):
         total -= drift * (place - last - 1)
@@ -58,17 +58,17 @@ def best_segments(at: np.ndarray, scores: np.ndarray, drift: float = DRIFT) -> l
         before, total = total, total + score
         if score <= 0:
             continue
-        new = (before, total, place, place)
+        after, first, k = total, place, len(found) - 1
         while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][0] >= new[0]:
-                k -= 1
-            if k < 0 or found[k][1] >= new[1]:
-                found.append(new)
+            while k >= 0 and found[k][0] >= before:
+                k = found[k][4]
+            if k < 0 or found[k][1] >= after:
+                found.append((before, after, first, place, k))
                 break
-            new = (found[k][0], new[1], found[k][2], new[3])
+            before, _, first, _, link = found[k]
             del found[k:]
-    return sorted(((b - a, i, j) for a, b, i, j in found), key=lambda s: (-s[0], s[1]))
+            k = link
+    return sorted(((b - a, i, j) for a, b, i, j, _ in found), key=lambda s: (-s[0], s[1]))
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     odds = F.log(in_toxic / (toxic + prior_docs)) - F.log(in_clean / (docs_seen - toxic + prior_docs))
     clear = counts.select("word", odds.alias("odds"), (odds / F.sqrt(1 / in_toxic + 1 / in_clean)).alias("z"))
     clear = clear.where((F.abs("z") >= LEAST_Z) & (F.abs("odds") >= LEAST_ODDS))
-    words = clear.orderBy(F.abs("z").desc(), "word").limit(MOST_WORDS).toPandas()
+    words = clear.toPandas()
     key = words["word"].to_numpy(np.int64).view(U64)
     order = np.argsort(key)
     model = ToxicityModel(key[order], words["odds"].to_numpy(float)[order], 0.0, 1.0)
@@ -166,3 +166,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     out = texts.mapInArrow(_scan(model), _schema(texts.schema["id"].dataType.simpleString()))
     return out.select(F.col("id").alias(id_col), "score", "passages", "first_word", "last_word")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that score 0.5 or more; each row is judged by its own text, whatever its id."""
+    at, scan = docs.columns.index(text_col), _scan(model)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows), batch.column(at)], names=["id", "text"])
+            for scored in scan(iter([texts])):
+                yield batch.filter(pa.array(scored.column("score").to_numpy() < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)

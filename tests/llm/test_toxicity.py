@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
-from firmflow.llm.toxicity import best_segments, fit_toxicity, score_toxicity
+from firmflow.llm.toxicity import best_segments, fit_toxicity, score_toxicity, without_toxic
 
 
 def test_best_segment_is_the_best_of_all():
@@ -24,6 +25,14 @@ def test_best_segment_is_the_best_of_all():
         assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
 
 
+def test_time_grows_with_the_length():
+    scores = np.tile([3.0, -3.1], 50_000)
+    start = time.process_time()
+    assert len(best_segments(np.arange(len(scores)), scores)) == 50_000
+    assert len(best_segments(np.arange(len(scores)), -scores[::-1])) >= 1
+    assert time.process_time() - start < 3
+
+
 def test_learns_planted_insults(spark):
     """Insults made up for the test mark toxic texts; one label in twenty is wrong."""
     rng = random.Random(5)
@@ -40,12 +49,16 @@ def test_learns_planted_insults(spark):
     docs += [(5000, None, None), (5001, "", None), (None, "BLORG snerf", None)]
     frame = spark.createDataFrame(docs, "doc_id long, text string, toxic string")
     known = spark.createDataFrame([*labels, (7, None), (None, 1)], "doc_id long, toxic int")
-    got = {r.doc_id: r for r in score_toxicity(frame, fit_toxicity(frame, known)).collect()}
+    model = fit_toxicity(frame, known)
+    got = {r.doc_id: r for r in score_toxicity(frame, model).collect()}
     assert len(got) == len(docs) and all(0 <= r.score <= 1 for r in got.values())
     wrong = [i for i in range(1, 2000) if (got[i].score >= 0.5) != (i % 8 == 0)]
     assert len(wrong) < 20
     assert got[5000].score == got[5001].score < 0.5 and got[5000].first_word is None
     assert got[None].score > 0.5
+    # Rows without an id, or with that of a toxic text, are judged by their own text.
+    rows = spark.createDataFrame([(None, "x", "BLORG snerf quib"), (None, "y", "w1 w2"), (8, "x", "w1"), (8, None, "blorg snerf quib"), (9, "z", None)], "doc_id long, score string, text string")
+    assert sorted(r.text or "" for r in without_toxic(rows, model).collect()) == ["", "w1", "w1 w2"]
 
 
 def test_without_labels(spark):
