@@ -5,7 +5,8 @@ same grams of the notice templates. A match votes for the diagonal it lies on
 (position in the document minus position in the template). A diagonal with all
 votes of a template is a literal occurrence. Longer notices are often edited:
 their diagonals within ``NEAR`` words of each other are merged, and enough
-votes together still name the license.
+places of the template together still name the license. Every vote is compared
+word by word, and a place counts once, however often a document repeats it.
 
 Everything stays in column expressions. The template table is part of the
 code, so broadcasting it is safe at any corpus size.
@@ -21,13 +22,16 @@ NEAR = 5
 LEAST_SHARE = 0.6
 #: Short phrases that name a license wherever they stand literally.
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
-#: Opening words of license texts and notices, found also when edited.
+#: Opening words of license texts and notices, found also when edited. At most 60 words each, one bit per place.
 NOTICES = {
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "gpl": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-sa": "this work is licensed under a creative commons attribution sharealike license",
+    "apache-2": "you may not use this file except in compliance with the license you may obtain a copy of the license at",
+    "zlib": "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages",
+    "unlicense": "this is free and unencumbered software released into the public domain",
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
 }
 
@@ -58,12 +62,12 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).alias("id"), license_words(F.col(text_col)).alias("words"))
     same = F.slice("words", F.col("at") + 1, F.lit(GRAM)) == F.slice("template", F.col("template_at") + 1, F.lit(GRAM))
     votes = _grams(texts, "id").join(F.broadcast(wanted), "gram").where(same)
-    votes = votes.select("id", "label", "literal", F.size("template").alias("long"), (F.col("at") - F.col("template_at")).alias("start"), "template_at").distinct()
-    lines = votes.groupBy("id", "label", "literal", "long", "start").agg(F.count("*").alias("votes"))
+    votes = votes.select("id", "label", "literal", F.size("template").alias("long"), (F.col("at") - F.col("template_at")).alias("start"), F.expr("shiftleft(1L, template_at)").alias("place"))
+    lines = votes.groupBy("id", "label", "literal", "long", "start").agg(F.bit_or("place").alias("places"))
     order = Window.partitionBy("id", "label", "literal").orderBy("start")
     apart = F.coalesce(F.col("literal") | (F.col("start") - F.lag("start").over(order) > NEAR), F.lit(True))
     merged = lines.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(order)).groupBy("id", "label", "literal", "long", "place")
-    share = F.least(F.lit(1.0), F.sum("votes") / (F.col("long") - GRAM + 1))
+    share = F.bit_count(F.bit_or("places")) / (F.col("long") - GRAM + 1)
     found = merged.agg(F.min("start").alias("start"), share.alias("share"))
     return found.where(F.when(F.col("literal"), F.col("share") == 1).otherwise(F.col("share") >= LEAST_SHARE)).drop("long", "place")
 

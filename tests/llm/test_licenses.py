@@ -36,3 +36,9 @@ def test_edited_notice_and_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.n_base, r.labels, round(r.score, 1)) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got == [(0, 1, "mit", 1.0), (1, 0, "gpl", 0.8), (2, 0, "", 0.0), (3, 1, "cc-by-nc", 1.0), (3, 1, "cc-by-nc", 1.0)]
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_words_of_a_notice_are_not_the_notice(spark):
+    rows = [(1, "use copy modify " * 20), (2, "to use copy modify and or " * 9), *((10 + i, f"so {text} here") for i, text in enumerate(NOTICES.values()))]
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("", 0.0), 2: ("", 0.0), **{10 + i: (label, 1.0) for i, label in enumerate(NOTICES)}}
