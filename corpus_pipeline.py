@@ -15,14 +15,15 @@ from firmflow.llm.jaccard import near_duplicates
 from firmflow.llm.mixture import mix_sources
 from firmflow.llm.repeats import remove_repeats
 from firmflow.llm.tables import read_documents, settled
-from firmflow.llm.toxicity import fit_toxicity, score_toxicity
+from firmflow.llm.toxicity import fit_toxicity, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without those that hold toxic passages, by a model learned from the labelled ones."""
-    model = fit_toxicity(docs, read_documents(spark, data_dir, "labels"))
-    toxic = score_toxicity(docs, model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without those that hold toxic passages, by a model learned from the labelled ones.
+
+    Each row is judged by its own text, also without an id or with a repeated one.
+    """
+    return without_toxic(docs, fit_toxicity(docs, read_documents(spark, data_dir, "labels")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
