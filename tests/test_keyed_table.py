@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from firmflow.operators.evaluate import class_metrics
+from firmflow.sources.firm_years import FIRM_YEARS_SCHEMA
 from firmflow.sources.keyed_table import KeyedTable
+from firmflow.streaming.latest_filings import run_until_caught_up
 
 
 def test_merge_after_an_interrupted_write(spark, tmp_path):
@@ -22,3 +24,12 @@ def test_constant_scores_reach_their_mean(spark):
     scores = spark.createDataFrame([("a", 0.1, y) for y in (1, 0, 1)], "model string, p double, y int")
     row = class_metrics(scores, ["model"]).where("cut = 'mean_p'").first()
     assert row.threshold == 0.1 and row.sensitivity == 1.0
+
+
+def test_a_backlog_of_many_files_takes_few_merges(spark, tmp_path):
+    schema = FIRM_YEARS_SCHEMA
+    folder, table = str(tmp_path / "arrived"), KeyedTable(spark, str(tmp_path / "panel"), schema)
+    rows = [tuple({"comp_id": i, "year": 2012}.get(f.name) for f in schema) for i in range(40)]
+    spark.createDataFrame(rows, schema).repartition(20).write.parquet(folder)
+    assert run_until_caught_up(spark, folder, table, str(tmp_path / "progress"), max_batches=2) == 2
+    assert sorted(r.comp_id for r in table.read().collect()) == list(range(40))
