@@ -148,3 +148,15 @@ def test_factor_with_too_many_levels_is_refused(spark, levels):
     df = spark.range(levels).select(F.col("id").cast("int").alias("ind2_cat"))
     with pytest.raises(ValueError):
         mj.factor_levels_of(df, ["ind2_cat"], max_levels=1000)
+
+
+def test_shared_fits_pass_sums_as_bytes(spark):
+    """Partial sums of a fit keep every bit on their way and add up over partitions."""
+    rows = [(float(i % 7), float(i % 2)) for i in range(40)]
+    df = spark.createDataFrame(rows, "x double, y double").repartition(4)
+    point = glm._Point(np.arange(1), None, np.zeros(1), np.ones(1), 0.0, np.zeros(1))
+    partials = df.mapInPandas(glm._stats_fn(["x"], "y", None, [point]), glm.STATS_SCHEMA)
+    sums = sum(np.frombuffer(r.sums) for r in glm.reduce_partials(partials, 4))
+    x, y = np.array(rows).T
+    want = [40 * np.log(0.5), 10.0, (y - 0.5).sum(), x.sum() / 4, x @ (y - 0.5), x @ x / 4]
+    assert np.allclose(sums, want)
