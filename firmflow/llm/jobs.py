@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmflow.llm import byte_pairs, decontaminate, fingerprint, jaccard, licenses, mixture, repeats, resample, suffix_tree, token_counts, toxicity
-from firmflow.llm.tables import read_documents
+from firmflow.llm.tables import read_documents, settled
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +77,11 @@ def byte_pair_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     docs = read_documents(spark, data_dir)
     ranks = byte_pairs.broadcast_ranks(docs, f"file://{path}" if path.startswith("/") else path)
     both = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, ranks), ranks)
-    return both.select(
+    digests = both.select(
         "doc_id",
         F.size("tokens").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    # Written here, as that hands texts, ids and bytes to the workers in small batches.
+    return settled(digests, "token_digests")

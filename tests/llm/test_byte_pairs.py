@@ -8,6 +8,7 @@ import random
 import pytest
 import tiktoken
 
+from firmflow.llm import byte_pairs, jobs
 from firmflow.llm.byte_pairs import BytePairs, broadcast_ranks, decode_tokens, encode_texts, read_ranks
 from firmflow.llm.token_counts import PIECES
 
@@ -61,3 +62,26 @@ def test_odd_rows(spark):
     got = decode_tokens(encode_texts(docs, shared), shared)
     assert sorted(bytes(r.decoded) for r in got.collect()) == [b"some text", b"twice", b"twice"]
     assert decode_tokens(encode_texts(docs.limit(0), shared), shared).count() == 0
+
+
+def test_workers_hold_few_texts_at_once(spark, tmp_path, monkeypatch):
+    def small(make):
+        def wrapped(ranks):
+            inner = make(ranks)
+
+            def run(batches):
+                def checked():
+                    for batch in batches:
+                        assert batch.num_rows <= 1000
+                        yield batch
+
+                return inner(checked())
+
+            return run
+
+        return wrapped
+
+    for name in ("_encode", "_decode"):
+        monkeypatch.setattr(byte_pairs, name, small(getattr(byte_pairs, name)))
+    spark.range(3000).selectExpr("id doc_id", "concat('text ', id) text").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.byte_pair_tokens(spark, str(tmp_path)).count() == 3000
