@@ -18,6 +18,11 @@ sets form one class, of which only the smallest id goes on.
   the text the others were copied from. Only documents still in different
   components are then compared with each other, so a group of thousands of
   near copies costs a few comparisons each, not all pairs.
+- **Distant copies.** Copies of one text that differ too much to link share most
+  rare n-grams all the same. What a set can share with another component is
+  limited by those of its n-grams that occur in any other one. Their number
+  limits the partner's size, and their numbers in ``BUCKETS`` hash buckets rule
+  out most pairs without a look at the sets. Neither drops a pair that links.
 """
 
 from __future__ import annotations
@@ -39,6 +44,7 @@ WHOLE = 192
 SKETCH = 128
 SHARED = 61
 FRAGMENTS = 4
+BUCKETS = 64
 
 
 def _sets(block: Block, ngram: int) -> Iterator[np.ndarray]:
@@ -112,6 +118,22 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return total.where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b")
 
 
+def _matchable(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """How many n-grams of each set in ``roots`` (``id``, ``root``) another component has too: ``counts`` by bucket, and ``total``."""
+    grams = sets.join(roots, "id").select("id", "root", F.explode("grams").alias("gram"))
+    shared = grams.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("gram")
+    filled = grams.join(shared, "gram").groupBy("id", F.expr(f"int(pmod(gram, {BUCKETS}))").alias("bucket")).agg(F.count("*").alias("count"))
+    held = filled.groupBy("id").agg(F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("bucket", "count"))).alias("held"))
+    return held.select("id", "total", F.expr(f"transform(sequence(0, {BUCKETS - 1}), k -> coalesce(held[k], 0L))").alias("counts"))
+
+
+def _may_link(pairs: DataFrame, matchable: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose sets cannot share enough, as too few n-grams of one or the other lie in each bucket."""
+    left, right = (matchable.select(F.col("id").alias(i), F.col("counts").alias(c)) for i, c in (("a", "x"), ("b", "y")))
+    most = "aggregate(zip_with(x, y, (p, q) -> least(p, q)), 0L, (s, c) -> s + c)"
+    return pairs.distinct().join(left, "a").join(right, "b").where(f"{100 + percent} * {most} >= {percent} * (n_a + n_b)").select(*pairs.columns)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
@@ -157,6 +179,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = settled(_linked(stars, sets, percent), "star_links")
 
     grouped = settled(rare.join(components(links), "id", "left").withColumn("root", F.coalesce("root", "id")), "rare_by_component")
+    met = grouped.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("gram")
+    matchable = settled(_matchable(sets, grouped.join(met, "gram").select("id", "root").distinct()), "matchable_ngrams")
+    grouped = grouped.join(matchable.select("id", "total"), "id").withColumn("reach", F.expr(f"least(reach, total * {100 + percent} div {percent} - n)"))
+    grouped = settled(grouped.where(f"100 * reach >= {percent} * n").drop("total"), "matchable_by_component")
     left = grouped.where("reach >= n").select("gram", "root", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"))
     right = grouped.where("larger").select("gram", F.col("root").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"))
     meet = left.groupBy("gram", "root").agg(F.min("n_a").alias("least"), F.max("reach_a").alias("most")).join(
@@ -165,6 +191,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     meet = meet.where("root <> other and least <= other_most and other_least <= most").select("gram", "root", "other", "other_most")
     rest = meet.join(left, ["gram", "root"]).where("n_a <= other_most").join(right, ["gram", "other"])
     rest = rest.where("n_a <= reach_b and n_b <= reach_a and (n_a < n_b or n_a = n_b and a < b)")
-    across = _linked(rest.select("a", "n_a", "b", "n_b"), sets, percent)
+    across = _linked(_may_link(rest.select("a", "n_a", "b", "n_b"), matchable, percent), sets, percent)
     whole = components(links.unionByName(across)).withColumnRenamed("id", "rep")
     return members.join(whole, "rep", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "rep", "id").alias("component_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from firmflow.llm import jaccard
 from firmflow.llm.jaccard import near_duplicates
 from firmflow.llm.links import components
 
@@ -58,6 +59,28 @@ def test_matches_all_pairs(spark):
         assert got == direct(rows)
 
 
+def test_distant_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """Copies of a missing text, all a little too different to link, and two that do."""
+    compared, linked = [], jaccard._linked
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.distinct().count())
+        return linked(pairs, sets, percent)
+
+    monkeypatch.setattr(jaccard, "_linked", counted)
+    rng = random.Random(5)
+    rows = []
+    for copy in range(60):
+        text = [f"w{k}" for k in range(400)]
+        for at in rng.sample(range(0, 400, 10), 18):
+            text[at] = f"own{copy}x{at}"
+        rows.append((copy, " ".join(text)))
+    rows.append((60, rows[30][1].replace("w201 ", "other ")))
+    got = {r[0]: (r[1], r[2]) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == direct(rows) and got[60][1] == 30
+    assert sum(compared) <= 4 * len(rows)
+
+
 def test_odd_rows(spark):
     text = "one two three four five six seven eight"
     rows = [(7, text, "x"), (7, text, "x"), (9, text.upper(), "y"), (None, text, "z"), (3, "other words", None)]
