@@ -20,9 +20,11 @@ sets form one class, of which only the smallest id goes on.
   near copies costs a few comparisons each, not all pairs.
 - **Distant copies.** Copies of one text that differ too much to link share most
   rare n-grams all the same. What a set can share with another component is
-  limited by those of its n-grams that occur in any other one. Their number
-  limits the partner's size, and their numbers in ``BUCKETS`` hash buckets rule
-  out most pairs without a look at the sets. Neither drops a pair that links.
+  limited by those of its n-grams that occur in any other one. Few of them may
+  be missing in a partner, so a pair that links meets in one of the rarest few,
+  at a place that limits the partner's size. The numbers in ``BUCKETS`` hash
+  buckets rule out most other pairs without a look at the sets. Neither drops a
+  pair that links.
 """
 
 from __future__ import annotations
@@ -119,19 +121,41 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _matchable(sets: DataFrame, roots: DataFrame) -> DataFrame:
-    """How many n-grams of each set in ``roots`` (``id``, ``root``) another component has too: ``counts`` by bucket, and ``total``."""
-    grams = sets.join(roots, "id").select("id", "root", F.explode("grams").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("gram")
-    filled = grams.join(shared, "gram").groupBy("id", F.expr(f"int(pmod(gram, {BUCKETS}))").alias("bucket")).agg(F.count("*").alias("count"))
-    held = filled.groupBy("id").agg(F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("bucket", "count"))).alias("held"))
-    return held.select("id", "total", F.expr(f"transform(sequence(0, {BUCKETS - 1}), k -> coalesce(held[k], 0L))").alias("counts"))
+    """The n-grams of each set in ``roots`` (``id``, ``n``, ``root``) that another component has too: their number ``total``, and each one's place ``at``, the rarest first."""
+    grams = sets.join(roots, "id").select("id", "n", "root", F.explode("grams").alias("gram"))
+    shared = grams.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("often")).where("least < most")
+    per_set = Window.partitionBy("id", "n")
+    placed = grams.join(shared.select("gram", "often"), "gram").withColumn("at", F.row_number().over(per_set.orderBy("often", "gram")))
+    return placed.select("id", "n", "root", "gram", "at", F.count("*").over(per_set).alias("total"))
+
+
+def _bucket_counts(matchable: DataFrame) -> DataFrame:
+    """How many n-grams of each set lie in each hash bucket."""
+    filled = matchable.groupBy("id", "n", F.expr(f"int(pmod(gram, {BUCKETS}))").alias("bucket")).agg(F.count("*").alias("count"))
+    held = filled.groupBy("id", "n").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "count"))).alias("held"))
+    return held.select("id", "n", F.expr(f"transform(sequence(0, {BUCKETS - 1}), k -> coalesce(held[k], 0L))").alias("counts"))
+
+
+def _across(matchable: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different components that may link, once for every n-gram in which they meet."""
+    # If the n-gram at place ``at`` is the first one in common, only the rest can be shared, which limits the partner's size.
+    reach = F.expr(f"(total - at + 1) * {100 + percent} div {percent} - n")
+    grouped = settled(matchable.select("gram", "root", "id", "n", reach.alias("reach")).where(f"100 * reach >= {percent} * n"), "matchable_by_component")
+    left = grouped.where("reach >= n").select("gram", "root", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"))
+    right = grouped.select("gram", F.col("root").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"))
+    meet = left.groupBy("gram", "root").agg(F.min("n_a").alias("least"), F.max("reach_a").alias("most")).join(
+        right.groupBy("gram", "other").agg(F.min("n_b").alias("other_least"), F.max("reach_b").alias("other_most")), "gram"
+    )
+    meet = meet.where("root <> other and least <= other_most and other_least <= most").select("gram", "root", "other", "other_most")
+    rest = meet.join(left, ["gram", "root"]).where("n_a <= other_most").join(right, ["gram", "other"])
+    return rest.where("n_a <= reach_b and n_b <= reach_a and (n_a < n_b or n_a = n_b and a < b)").select("a", "n_a", "b", "n_b")
 
 
-def _may_link(pairs: DataFrame, matchable: DataFrame, percent: int) -> DataFrame:
+def _may_link(pairs: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     """``pairs`` without those whose sets cannot share enough, as too few n-grams of one or the other lie in each bucket."""
-    left, right = (matchable.select(F.col("id").alias(i), F.col("counts").alias(c)) for i, c in (("a", "x"), ("b", "y")))
+    left, right = (counts.select(F.col("id").alias(i), F.col("n").alias(f"n_{i}"), F.col("counts").alias(c)) for i, c in (("a", "x"), ("b", "y")))
     most = "aggregate(zip_with(x, y, (p, q) -> least(p, q)), 0L, (s, c) -> s + c)"
-    return pairs.distinct().join(left, "a").join(right, "b").where(f"{100 + percent} * {most} >= {percent} * (n_a + n_b)").select(*pairs.columns)
+    return pairs.distinct().join(left, ["a", "n_a"]).join(right, ["b", "n_b"]).where(f"{100 + percent} * {most} >= {percent} * (n_a + n_b)").select(*pairs.columns)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
@@ -166,7 +190,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .withColumn("single", F.when(F.col("all"), F.col("n")).otherwise(SKETCH) - F.count("*").over(per_set))
         .withColumn("at", F.row_number().over(per_set.orderBy("often", "gram")) + F.col("single"))
         .where(F.col("at") <= F.expr(f"if(all, n - (n * {percent} + 99) div 100 + 1, {SKETCH - SHARED + 1})"))
-        .select(F.xxhash64("all", "gram").alias("gram"), "id", "n", "single", reach.alias("reach"), F.expr(f"all or n > {WHOLE}").alias("larger")),
+        .select(F.xxhash64("all", "gram").alias("gram"), "id", "n", "single", reach.alias("reach")),
         "rare_ngrams",
     )
     sets = settled(
@@ -180,17 +204,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     grouped = settled(rare.join(components(links), "id", "left").withColumn("root", F.coalesce("root", "id")), "rare_by_component")
     met = grouped.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("gram")
-    matchable = settled(_matchable(sets, grouped.join(met, "gram").select("id", "root").distinct()), "matchable_ngrams")
-    grouped = grouped.join(matchable.select("id", "total"), "id").withColumn("reach", F.expr(f"least(reach, total * {100 + percent} div {percent} - n)"))
-    grouped = settled(grouped.where(f"100 * reach >= {percent} * n").drop("total"), "matchable_by_component")
-    left = grouped.where("reach >= n").select("gram", "root", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"))
-    right = grouped.where("larger").select("gram", F.col("root").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"))
-    meet = left.groupBy("gram", "root").agg(F.min("n_a").alias("least"), F.max("reach_a").alias("most")).join(
-        right.groupBy("gram", "other").agg(F.min("n_b").alias("other_least"), F.max("reach_b").alias("other_most")), "gram"
-    )
-    meet = meet.where("root <> other and least <= other_most and other_least <= most").select("gram", "root", "other", "other_most")
-    rest = meet.join(left, ["gram", "root"]).where("n_a <= other_most").join(right, ["gram", "other"])
-    rest = rest.where("n_a <= reach_b and n_b <= reach_a and (n_a < n_b or n_a = n_b and a < b)")
-    across = _linked(_may_link(rest.select("a", "n_a", "b", "n_b"), matchable, percent), sets, percent)
+    matchable = settled(_matchable(sets, grouped.join(met, "gram").select("id", "n", "root").distinct()), "matchable_ngrams")
+    counts = settled(_bucket_counts(matchable), "matchable_counts")
+    across = _linked(_may_link(_across(matchable, percent), counts, percent), sets, percent)
     whole = components(links.unionByName(across)).withColumnRenamed("id", "rep")
     return members.join(whole, "rep", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "rep", "id").alias("component_id"))
