@@ -160,3 +160,19 @@ def test_shared_fits_pass_sums_as_bytes(spark):
     x, y = np.array(rows).T
     want = [40 * np.log(0.5), 10.0, (y - 0.5).sum(), x.sum() / 4, x @ (y - 0.5), x @ x / 4]
     assert np.allclose(sums, want)
+
+
+def test_passes_hand_over_few_columns(spark, monkeypatch):
+    """Each pass of a fit plans the same few columns, however many terms there are."""
+    widths, stats = [], glm._multi_stats
+
+    def counted(packed, *rest):
+        widths.append(len(packed.columns))
+        return stats(packed, *rest)
+
+    monkeypatch.setattr(glm, "_multi_stats", counted)
+    cols = [f"x{k}" for k in range(12)]
+    df = spark.range(200).select(*[F.when(F.col("id") != 7, F.sin(F.col("id") * (k + 1))).alias(c) for k, c in enumerate(cols)], (F.col("id") % 3 == 0).cast("int").alias("y"))
+    (fit,) = glm.fit_glms(df, "y", [glm.GlmSpec(cols)])
+    assert fit.n_rows == 199 and all(fit.coef[c] is not None for c in cols)
+    assert widths and max(widths) <= 3
