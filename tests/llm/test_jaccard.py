@@ -81,6 +81,28 @@ def test_distant_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
     assert sum(compared) <= 4 * len(rows)
 
 
+def test_distant_copies_meet_in_few_ngrams(spark, monkeypatch):
+    """Groups of distant copies neither make a row for every pair and shared n-gram, nor lose the links between their components."""
+    met, across = [], jaccard._across
+
+    def counted(matchable, percent):
+        pairs = across(matchable, percent)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_across", counted)
+    rng = random.Random(8)
+    rows = []
+    for copy in range(50):
+        text = [f"w{k}" for k in range(300)]
+        for at in rng.sample(range(0, 300, 10), 10 if copy % 10 else 2):
+            text[at] = f"own{copy}x{at}"
+        rows.append((copy, " ".join(text)))
+    got = {r[0]: (r[1], r[2]) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == direct(rows)
+    assert met[0] <= 4 * len(rows)
+
+
 def test_odd_rows(spark):
     text = "one two three four five six seven eight"
     rows = [(7, text, "x"), (7, text, "x"), (9, text.upper(), "y"), (None, text, "z"), (3, "other words", None)]
